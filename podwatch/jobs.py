@@ -18,7 +18,18 @@ from .operators import features as feat
 from .operators import pod_metrics as pm
 from .operators import series as ser
 from .sources import responses as resp
+from .operators import alerts
+from .operators import evaluation as evl
+from .operators import forest
+from .operators import profile as prof
+from .operators import scaling
+from .operators import slo
+from .functions.labels import label
 from .plans import collect
+from .plans import detect
+from .plans import train
+from .sources import models
+from .sources import runs as runs_src
 from .session import run_dir
 from .sources.tables import read_table
 
@@ -238,3 +249,458 @@ def collect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     collect.write_run(rows, f"{out}/runs")
     back = spark.read.parquet(f"{out}/runs")
     return back.select("cluster", "timestamp", "pod", *collect.FEATURE_COLUMNS, "label")
+
+
+# ---------------------------------------------------------------- labelled runs
+def _runs(spark, tables_dir):
+    return read_table(spark, tables_dir, "labelled_runs")
+
+
+RUN_COLUMNS = ["source_file", "timestamp", "pod", *feat.BASE_COLUMNS, "label", "collected_at"]
+DOUBLE_COLUMNS = [*feat.BASE_COLUMNS, *feat.ROLLING_COLUMNS]
+
+
+def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled run row, columns by name, in time order; no rows is an error."""
+    r = runs_src.require_rows(_runs(spark, tables_dir))
+    return runs_src.load_runs(r, RUN_COLUMNS)
+
+
+def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven model features of every run row, in model order."""
+    return feat.select_features(_runs(spark, tables_dir))
+
+
+def label_and_keep_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run rows with their 0/1 truth, normal rows only."""
+    r = train.truth(_runs(spark, tables_dir))
+    r = r.filter(F.col("y") == 0)
+    return r.select("source_file", "timestamp", "pod", "label", F.col("y").cast("int").alias("y"),
+                    *feat.MODEL_FEATURES)
+
+
+def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per run label, total and share."""
+    return prof.label_distribution(_runs(spark, tables_dir))
+
+
+DESCRIBE_FEATURES = [c for c in DOUBLE_COLUMNS if c != "pod_ready"]
+
+
+def describe_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics per label of every numeric run column except readiness."""
+    return prof.describe_by_label(_runs(spark, tables_dir), DESCRIBE_FEATURES)
+
+
+def approx_describe_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As describe_by_label, with sketch-based quartiles for very large inputs."""
+    return prof.describe_by_label(_runs(spark, tables_dir), DESCRIBE_FEATURES, approx=True)
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the 20 numeric run columns."""
+    return prof.correlation_matrix(_runs(spark, tables_dir), DOUBLE_COLUMNS)
+
+
+def anomaly_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last time of anomaly-labelled rows."""
+    return prof.anomaly_span(_runs(spark, tables_dir))
+
+
+def pod_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU and memory (MB) per pod in local time (UTC - 5 h)."""
+    return prof.pod_timeline(_runs(spark, tables_dir), -5)
+
+
+# ---------------------------------------------------------------- model
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded, class-exact 80/20 split of finite run rows."""
+    s = train.split_rows(_runs(spark, tables_dir))
+    return s.select("source_file", "timestamp", "pod", F.col("y").cast("int").alias("y"), "is_test")
+
+
+def _normal_finite(spark, tables_dir):
+    rows = train.finite_rows(_runs(spark, tables_dir))
+    return rows.filter(F.col("label") == "normal")
+
+
+def robust_scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and IQR of each model feature over normal rows."""
+    return scaling.robust_scaler_fit(_normal_finite(spark, tables_dir), feat.MODEL_FEATURES)
+
+
+def approx_robust_scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As robust_scaler_fit, with sketch-based quartiles."""
+    return scaling.robust_scaler_fit(_normal_finite(spark, tables_dir), feat.MODEL_FEATURES, approx=True)
+
+
+def robust_scaler_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run row's model features centred by the median and divided by the IQR."""
+    fit = scaling.robust_scaler_fit(_normal_finite(spark, tables_dir), feat.MODEL_FEATURES)
+    params = scaling.fitted_params(fit)
+    return scaling.robust_scaler_transform(_runs(spark, tables_dir), params, prefix="scaled_",
+                                           keep=["source_file", "timestamp", "pod", "label"])
+
+
+_TRAINED: dict = {}
+
+
+def trained_model(spark: SparkSession, tables_dir: str, params: "train.TrainParams" = None):
+    """Train (once per process and input) with default parameters; returns (model, metrics, path)."""
+    params = params or train.TrainParams()
+    key = (spark.sparkContext.applicationId, tables_dir, params)
+    if key not in _TRAINED:
+        work = run_dir(spark, "training")
+        _TRAINED[key] = train.train_and_evaluate(spark, _runs(spark, tables_dir), work, params)
+    return _TRAINED[key]
+
+
+RUN_RESULT = ["algorithm", "scaler", "contamination", "n_estimators", "max_features", "random_state",
+              "feature_count", "train_samples", "test_samples", "train_on_normal_only", "precision",
+              "recall", "f1_score", "roc_auc", "anomaly_samples_detected", "anomaly_samples_actual",
+              "model_version"]
+RUN_RESULT_SCHEMA = ("algorithm string, scaler string, contamination double, n_estimators bigint, "
+                     "max_features double, random_state bigint, feature_count bigint, train_samples bigint, "
+                     "test_samples bigint, train_on_normal_only boolean, precision double, recall double, "
+                     "f1_score double, roc_auc double, anomaly_samples_detected bigint, "
+                     "anomaly_samples_actual bigint, model_version bigint")
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on labelled runs, save the model, and report held-out metrics (one row)."""
+    _, m, _ = trained_model(spark, tables_dir)
+    return spark.createDataFrame([tuple(m[c] for c in RUN_RESULT)], RUN_RESULT_SCHEMA)
+
+
+def isolation_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trained forest as a node table."""
+    model, _, _ = trained_model(spark, tables_dir)
+    return forest.node_table(spark, model.forest)
+
+
+def _scored_runs(spark, tables_dir, model):
+    rows = train.finite_rows(_runs(spark, tables_dir))
+    return train.score(rows, model)
+
+
+def anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolation score of every run row with finite features."""
+    model, _, _ = trained_model(spark, tables_dir)
+    s = _scored_runs(spark, tables_dir, model)
+    return s.select("source_file", "timestamp", "pod", "label", F.col("score").alias("anomaly_score"))
+
+
+def contamination_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores with the learned cutoff and the resulting 0/1 prediction."""
+    model, _, _ = trained_model(spark, tables_dir)
+    s = train.predict(_scored_runs(spark, tables_dir, model), model)
+    return s.select("source_file", "timestamp", "pod", F.col("score").alias("anomaly_score"),
+                    F.lit(model.cutoff).alias("cutoff"), F.col("predicted").cast("int").alias("predicted"))
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the trained model beside those of the same version loaded back."""
+    model, _, path = trained_model(spark, tables_dir)
+    root, version = path.rsplit("/v", 1)
+    loaded = models.load_model(spark, root, int(version))
+    rows = train.finite_rows(_runs(spark, tables_dir))
+    a = train.score(rows, model).withColumnRenamed("score", "score_trained")
+    b = train.score(a, loaded).withColumnRenamed("score", "score_loaded")
+    return b.select("source_file", "timestamp", "pod", "score_trained", "score_loaded")
+
+
+def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of the saved model over every finite run row, training rows included."""
+    _, _, path = trained_model(spark, tables_dir)
+    root, version = path.rsplit("/v", 1)
+    model = models.load_model(spark, root, int(version))
+    s = train.predict(train.score(train.finite_rows(_runs(spark, tables_dir)), model), model)
+    d = s.withColumnRenamed("y", "actual")
+    c = evl.binary_metrics(d).first()
+    a = evl.auc(d).first()
+    row = (int(c["test_samples"]), int(c["anomaly_samples_actual"]), int(c["tp"]), int(c["fp"]), int(c["fn"]),
+           int(c["tn"]), float(c["precision"]), float(c["recall"]), float(c["f1_score"]),
+           None if a is None or a["auc"] is None else float(a["auc"]))
+    return spark.createDataFrame([row], "rows bigint, anomalies bigint, tp bigint, fp bigint, fn bigint, "
+                                        "tn bigint, precision double, recall double, f1_score double, "
+                                        "roc_auc double")
+
+
+# Configurations compared by the sweep: (trees, contamination).
+SWEEP_CONFIGS = [(100, 0.148), (150, 0.08), (250, 0.10), (300, 0.10)]
+
+
+def sweep_forest_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train one forest per configuration and rank them by F1, then precision."""
+    rows = []
+    for i, (trees, cont) in enumerate(SWEEP_CONFIGS, start=1):
+        p = train.TrainParams(contamination=cont, n_estimators=trees)
+        _, m, _ = trained_model(spark, tables_dir, p)
+        rows.append((i, *[m[c] for c in RUN_RESULT]))
+    df = spark.createDataFrame(rows, "run_id bigint, " + RUN_RESULT_SCHEMA)
+    df = df.withColumn("status", F.lit("FINISHED")).withColumn("experiment", F.lit("sweep"))
+    return evl.rank_runs(df).drop("status")
+
+
+# ---------------------------------------------------------------- detector events
+def _events(spark, tables_dir):
+    return evl.unique_events(read_table(spark, tables_dir, "score_events"))
+
+
+def _judged(spark, tables_dir):
+    e = _events(spark, tables_dir)
+    inj = read_table(spark, tables_dir, "stress_injections")
+    return evl.with_prediction(evl.with_truth(e, inj))
+
+
+THRESHOLD = 0.58
+REQUIRED_HITS = 3
+
+
+def severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Severity of every stored detector score against the 0.58 threshold."""
+    e = alerts.with_severity(_events(spark, tables_dir), threshold=THRESHOLD)
+    return e.select("event_id", "pod", "tick_time", "anomaly_score", "severity")
+
+
+def consecutive_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector events with per-pod hit streaks; confirmed from the third hit in a row."""
+    c = alerts.consecutive_filter(_events(spark, tables_dir), required=REQUIRED_HITS, threshold=THRESHOLD)
+    return c.select("event_id", "cluster", "pod", "tick_time", "anomaly_score", "model_flag", "streak",
+                    "is_anomaly", "severity")
+
+
+def rank_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of each detector tick ranked by score, highest first."""
+    r = alerts.rank_events(_events(spark, tables_dir))
+    return r.select("event_id", "cluster", "tick_time", "pod", "anomaly_score", F.col("rank").cast("int"))
+
+
+def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and flag per pod over time with the short pod name and the 0.5 line."""
+    return alerts.score_timeline(_events(spark, tables_dir), 0.5)
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector events counted by actual (injection running) and predicted class."""
+    return evl.confusion_matrix(_judged(spark, tables_dir))
+
+
+def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the detector flag against injections."""
+    return evl.binary_metrics(_judged(spark, tables_dir))
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support of the detector flag."""
+    return evl.classification_report(_judged(spark, tables_dir))
+
+
+def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points of the detector score at every distinct threshold."""
+    return evl.roc_curve(_judged(spark, tables_dir), score="anomaly_score")
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the detector score's ROC curve, ties counting half."""
+    return evl.auc(_judged(spark, tables_dir), score="anomaly_score")
+
+
+def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty-bin histogram of detector scores per actual class."""
+    return evl.score_histogram(_judged(spark, tables_dir), 40, score="anomaly_score")
+
+
+def detector_injection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster: confusion counts, precision, recall, F1 and ROC AUC of the live detector."""
+    j = _judged(spark, tables_dir)
+    m = evl.binary_metrics(j, ["cluster"]).select("cluster", "tp", "fp", "fn", "tn", "precision", "recall",
+                                                   "f1_score")
+    a = evl.auc(j, ["cluster"], score="anomaly_score").select("cluster", "auc")
+    return m.join(a, "cluster", "left")
+
+
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished training runs ranked per experiment by F1, then precision."""
+    r = evl.rank_runs(read_table(spark, tables_dir, "experiment_runs"))
+    return r.select("run_id", "experiment", "n_estimators", "contamination", "max_features", "precision",
+                    "recall", "f1_score", "roc_auc", F.col("rank").cast("int"), "is_best")
+
+
+def approx_contamination_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per deployed model version, the live-score cutoff its contamination implies."""
+    e = _events(spark, tables_dir).filter(F.col("anomaly_score").isNotNull())
+    runs = (read_table(spark, tables_dir, "experiment_runs").filter(F.col("model_version").isNotNull())
+            .groupBy("model_version").agg(F.first("contamination").alias("contamination")))
+    return evl.contamination_cutoff(e, runs)
+
+
+# ---------------------------------------------------------------- SLO and dashboard
+def availability_sli(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Available over desired replicas per cluster every 5 minutes."""
+    return slo.availability_sli(_samples(spark, tables_dir), GRID_5M, NAMESPACE, LOOKBACK_S)
+
+
+def budget_consumed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error budget consumed per cluster and SLI tick."""
+    s = availability_sli(spark, tables_dir)
+    return s.select("cluster", "tick", "sli", slo.consumed().alias("consumed"))
+
+
+def budget_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error budget remaining per cluster and SLI tick (99.5% target)."""
+    s = availability_sli(spark, tables_dir)
+    return s.select("cluster", "tick", "sli", slo.remaining(slo.consumed(), slo.TARGET).alias("remaining"))
+
+
+def budget_used(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the error budget used, as the budget gauge shows it."""
+    s = availability_sli(spark, tables_dir)
+    return s.select("cluster", "tick", "sli", slo.used(slo.remaining(slo.consumed(), slo.TARGET)).alias("used"))
+
+
+def slo_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SLI beside its constant 99.5% target."""
+    return slo.compliance(availability_sli(spark, tables_dir))
+
+
+def threshold_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each SLI value with the availability panel's colour band."""
+    s = availability_sli(spark, tables_dir)
+    return slo.with_band(s.select("cluster", "tick", "sli"), "sli", "availability")
+
+
+HOLD_S = 120
+
+
+def slo_breach_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breach alert state per cluster at every 15 s evaluation tick."""
+    return slo.breach_alert(availability_sli(spark, tables_dir), GRID_5M, GRID_15S, slo.TARGET, HOLD_S,
+                            LOOKBACK_S)
+
+
+def slo_availability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SLI, budgets, target and alert state per cluster every 5 minutes.
+
+    Writes the SLI and budget series and the alert transitions as tables below
+    the shared folder.
+    """
+    out = run_dir(spark, "slo")
+    sli = availability_sli(spark, tables_dir)
+    sli.write.parquet(f"{out}/sli")
+    sli = spark.read.parquet(f"{out}/sli")
+    alert = slo.breach_alert(sli, GRID_5M, GRID_15S, slo.TARGET, HOLD_S, LOOKBACK_S)
+    transitions = slo.transitions(alert)
+    transitions.write.parquet(f"{out}/alert_transitions")
+    rep = slo.with_budgets(sli).join(alert.select("cluster", "tick", F.col("state").alias("alert_state")),
+                                     ["cluster", "tick"], "left")
+    rep = rep.select("cluster", "tick", "available", "desired", "sli", "consumed", "remaining", "used",
+                     F.lit(slo.TARGET).alias("target"),
+                     F.coalesce("alert_state", F.lit("inactive")).alias("alert_state"))
+    rep.write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def ready_pod_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ready pods of the namespace per cluster and 15 s tick."""
+    return pm.gauge_sum(_samples(spark, tables_dir), "kube_pod_status_ready", GRID_15S,
+                        equal={"namespace": NAMESPACE, "condition": "true"}, out="ready_pods")
+
+
+def firing_alert_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firing alerts of the namespace per cluster and 15 s tick, 0 when none."""
+    s = _samples(spark, tables_dir)
+    counts = pm.gauge_sum(s, "ALERTS", GRID_15S, equal={"alertstate": "firing", "namespace": NAMESPACE},
+                          out="firing_alerts")
+    clusters = s.select(label("cluster").alias("cluster")).distinct()
+    grid = clusters.select("cluster", F.explode(F.sequence(F.lit(0), F.lit(GRID_15S.count - 1))).alias("k"))
+    grid = grid.select("cluster", GRID_15S.tick_at(F.col("k")).alias("tick"))
+    return grid.join(counts, ["cluster", "tick"], "left").select(
+        "cluster", "tick", F.coalesce("firing_alerts", F.lit(0.0)).alias("firing_alerts"))
+
+
+def cpu_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total pod CPU rate over the number of pod-info series per cluster and tick."""
+    s = _samples(spark, tables_dir)
+    cpu = (pm.pod_series(s, "cpu_usage_rate", GRID_15S, NAMESPACE, LOOKBACK_S)
+           .groupBy("cluster", "tick").agg(F.sum("cpu_usage_rate").alias("cpu_rate_sum")))
+    pods = pm.series_count(s, "kube_pod_info", GRID_15S, equal={"namespace": NAMESPACE}, out="pod_count")
+    return cpu.join(pods, ["cluster", "tick"], "inner").select(
+        "cluster", "tick", "cpu_rate_sum", "pod_count",
+        (F.col("cpu_rate_sum") / F.col("pod_count")).alias("cpu_pressure"))
+
+
+def pod_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current readiness of each pod of the namespace: Pod, Namespace and Ready."""
+    s = ser.select_series(_samples(spark, tables_dir), "kube_pod_status_ready",
+                          {"namespace": NAMESPACE, "condition": "true"})
+    snap = ser.instant_snapshot(s, INSTANT_AT, LOOKBACK_S)
+    return (snap.select(label("cluster").alias("cluster"), label("pod").alias("Pod"),
+                        label("namespace").alias("Namespace"), F.col("value").alias("Ready"))
+            .orderBy("Pod", "cluster"))
+
+
+def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value and colour band of each health stat per cluster."""
+    sli = availability_sli(spark, tables_dir)
+    b = slo.with_budgets(sli)
+    panels = [
+        ready_pod_count(spark, tables_dir).select("cluster", "tick", F.lit("ready_pods").alias("panel"),
+                                                  F.col("ready_pods").alias("value")),
+        firing_alert_count(spark, tables_dir).select("cluster", "tick", F.lit("firing_alerts").alias("panel"),
+                                                     F.col("firing_alerts").alias("value")),
+        b.select("cluster", "tick", F.lit("availability").alias("panel"), F.col("sli").alias("value")),
+        b.select("cluster", "tick", F.lit("budget_remaining").alias("panel"), F.col("remaining").alias("value")),
+        cpu_pressure(spark, tables_dir).select("cluster", "tick", F.lit("cpu_pressure").alias("panel"),
+                                               F.col("cpu_pressure").alias("value")),
+        b.select("cluster", "tick", F.lit("budget_used").alias("panel"), F.col("used").alias("value")),
+    ]
+    allp = panels[0]
+    for p in panels[1:]:
+        allp = allp.unionByName(p)
+    last = slo.latest_values(allp, *LAST_HOUR)
+    return last.select("cluster", "panel", "tick", "value", slo.panel_band("value", "panel").alias("band"))
+
+
+# ---------------------------------------------------------------- detection
+def detection_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scored event per pod and detector poll, with flag and severity."""
+    model, _, _ = trained_model(spark, tables_dir)
+    rows = _latest_rows(_responses(spark, tables_dir))
+    e = detect.detection_events(rows, model, THRESHOLD)
+    return e.drop("raw_score")
+
+
+def detect_and_confirm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detector polls scored, confirmed after three hits in a row and ranked.
+
+    The model is trained on the labelled runs and saved, then loaded back once
+    with its own scaler and feature list; confirmed and pending events are
+    appended to an event table below the shared folder.
+    """
+    _, _, path = trained_model(spark, tables_dir)
+    root, version = path.rsplit("/v", 1)
+    model = models.load_model(spark, root, int(version))
+    rows = _latest_rows(_responses(spark, tables_dir))
+    out = detect.detect_and_confirm(rows, model, THRESHOLD, REQUIRED_HITS)
+    target = run_dir(spark, "detector")
+    out.write.parquet(f"{target}/events")
+    back = spark.read.parquet(f"{target}/events")
+    back.filter(F.col("is_anomaly") | (F.col("severity") == "pending")).write.mode("append").parquet(
+        f"{target}/alerts")
+    return back
+
+
+# ---------------------------------------------------------------- overview
+def cpu_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pods furthest from their own recent CPU level, newest feature row per pod.
+
+    Builds the per-pod feature rows from raw samples and ranks each pod's
+    latest row by how far its CPU rate is from its trailing five-row mean.
+    """
+    f = collect.features_from_samples(_samples(spark, tables_dir), GRID_15S, NAMESPACE, LOOKBACK_S)
+    last = feat.latest_per_entity(f, ["cluster", "pod"], "timestamp")
+    gap = F.col("cpu_usage_rate") - F.col("cpu_usage_rate_rolling_mean")
+    return (last.select("cluster", "pod", "timestamp", "cpu_usage_rate", "cpu_usage_rate_rolling_mean",
+                        gap.alias("cpu_gap"), F.abs(gap).alias("abs_gap"))
+            .orderBy(F.col("abs_gap").desc_nulls_last(), "cluster", "pod"))
