@@ -164,9 +164,12 @@ def _delta_rows(spark, tables_dir):
     return feat.restart_delta(filled, ENTITY, "timestamp")
 
 
+DELTA_COLUMNS = ["collection_id", "timestamp", "pod", *feat.BASE_COLUMNS]
+
+
 def restart_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled rows with the restart count turned into a non-negative delta."""
-    return _delta_rows(spark, tables_dir)
+    return _delta_rows(spark, tables_dir).select(*DELTA_COLUMNS)
 
 
 def _complete_rows(spark, tables_dir):
@@ -179,7 +182,7 @@ def _complete_rows(spark, tables_dir):
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows left complete after filling (absent metrics of a collection ignored)."""
-    return _complete_rows(spark, tables_dir)
+    return _complete_rows(spark, tables_dir).select(*DELTA_COLUMNS)
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,8 +67,8 @@ def align_metrics(points: DataFrame, key: Sequence[str], names: Sequence[str] =
     and a series without a point there is NULL. Several values at one key keep
     the largest non-NULL one.
     """
-    return (points.groupBy(*key).pivot(name_col, list(names))
-            .agg(F.max(value_col)))
+    return (points.filter(F.col(name_col).isin(list(names)))
+            .groupBy(*key).pivot(name_col, list(names)).agg(F.max(value_col)))
 
 
 def forward_fill(df: DataFrame, entity: Sequence[str], order: str,
@@ -93,10 +93,7 @@ def restart_delta(df: DataFrame, entity: Sequence[str], order: str,
     delta = F.when(d.isNull() | F.isnan(d) | (d < 0), F.lit(0.0)).otherwise(d)
     if present is not None:
         delta = F.when(present, delta).otherwise(null_double())
-    cols = [F.col(c) for c in df.columns if c != source]
-    pos = df.columns.index(source)
-    cols.insert(pos, delta.alias(out))
-    return df.select(*cols)
+    return df.select(*[F.col(c) for c in df.columns if c != source], delta.alias(out))
 
 
 def presence(df: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from podwatch import jobs
@@ -14,9 +16,11 @@ ORDERED = {"pod_status_table"}
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, name, scale):
     tables = f"{data_root()}/{scale}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
     cols, expected = duck(tables, reference_sql()[name])
     df = getattr(jobs, name)(spark, tables)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
