@@ -24,7 +24,7 @@ def raw_label(name: str, labels: str = "labels") -> Column:
 
 def series_key(labels: str = "labels") -> Column:
     """Orderable, exact identity of a label map: its entries sorted by key."""
-    return F.array_sort(F.map_entries(F.col(labels)))
+    return F.sort_array(F.map_entries(F.col(labels)))
 
 
 def selector(metric: str | None = None, equal: Mapping[str, str] | None = None,

@@ -53,30 +53,32 @@ def describe_by_label(runs: DataFrame, features: Sequence[str], label_col: str =
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete finite rows.
 
-    One global aggregate computes, per unordered pair, the co-variance and the
-    two standard deviations over the rows where both values are finite. The
-    correlation is NULL for fewer than two rows or a zero variance.
+    Each row is expanded to its unordered feature pairs by two small explodes
+    (values kept only where both are finite), and one aggregation keyed by
+    pair computes the
+    co-variance and both standard deviations; map-side partial aggregation
+    leaves one small row per pair and partition to shuffle. The correlation
+    is NULL for fewer than two rows or a zero variance.
     """
     feats = list(features)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(feats):
-        for b in feats[i:]:
-            both = is_finite(a) & is_finite(b)
-            va, vb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            tag = f"{i}_{feats.index(b)}"
-            aggs += [F.covar_samp(va, vb).alias(f"c{tag}"), F.stddev_samp(va).alias(f"sa{tag}"),
-                     F.stddev_samp(vb).alias(f"sb{tag}")]
-            pairs.append((a, b, tag))
-    row = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        den = F.col(f"sa{tag}") * F.col(f"sb{tag}")
-        corr = F.when(den > 0, F.try_divide(F.col(f"c{tag}"), den)).otherwise(null_double())
-        entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), corr.alias("corr")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    n = len(feats)
+    v = df.select(F.array(*[F.col(c).cast("double") for c in feats]).alias("v"))
+    first = v.select("v", F.posexplode("v").alias("i", "vi"))
+    pairs = first.select("i", "vi", "v", F.explode(F.sequence(F.col("i"), F.lit(n - 1))).alias("j"))
+    pairs = pairs.select("i", "j", "vi", F.element_at("v", F.col("j") + 1).alias("vj"))
+    both = is_finite("vi") & is_finite("vj")
+    va, vb = F.when(both, F.col("vi")), F.when(both, F.col("vj"))
+    stats = pairs.groupBy("i", "j").agg(F.covar_samp(va, vb).alias("c"), F.stddev_samp(va).alias("sa"),
+                                        F.stddev_samp(vb).alias("sb"))
+    names = F.array(*[F.lit(c) for c in feats])
+    stats = stats.select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"),
+                         "c", "sa", "sb")
+    den = F.col("sa") * F.col("sb")
+    corr = F.when(den > 0, F.try_divide(F.col("c"), den)).otherwise(null_double())
+    upper = stats.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), corr.alias("corr"))
+    lower = upper.filter(F.col("feature_a") != F.col("feature_b")).select(
+        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
+    return upper.unionByName(lower)
 
 
 def anomaly_span(runs: DataFrame, label_col: str = "label", ts_col: str = "timestamp") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import series_key, selector
 
-SERIES = ["metric", "skey"]
+SERIES = ["sid", "metric", "skey"]
 MICROS = 1_000_000
 
 
@@ -72,17 +72,21 @@ def clean_series(samples: DataFrame, start: datetime | None = None,
     """One value per (series, ts): NaN and NULL dropped, repeats collapsed, largest kept.
 
     The optional time bounds select ``start < ts <= end`` and reach the Parquet
-    scan as pushed filters. The output is hash-partitioned by series.
+    scan as pushed filters. The output is hash-partitioned by series, and every
+    later per-series window or aggregate reuses that partitioning.
     """
     s = samples
     if start is not None:
         s = s.filter(F.col("ts") > F.lit(start))
     if end is not None:
         s = s.filter(F.col("ts") <= F.lit(end))
+    # ``sid`` is a fast 64-bit hash of the series used to partition and to
+    # short-circuit sort comparisons; ``metric, skey`` keep series exact.
     s = (s.filter(F.col("value").isNotNull() & ~F.isnan("value"))
          .withColumn("skey", series_key())
-         .repartition(*SERIES)
-         .groupBy("metric", "skey", "ts")
+         .withColumn("sid", F.xxhash64("metric", "skey"))
+         .repartition("sid")
+         .groupBy(*SERIES, "ts")
          .agg(F.max("value").alias("value")))
     return s
 
@@ -123,11 +127,12 @@ def resample_clean(s: DataFrame, grid: TickGrid, lookback_s: int = 300,
     stop = F.least(F.coalesce(nxt, us + F.lit(lb_us)), us + F.lit(lb_us))
     k_lo = F.greatest(grid.first_tick_at_or_after(us), F.lit(0))
     k_hi = F.least(grid.first_tick_at_or_after(stop) - 1, F.lit(grid.count - 1))
-    s = (s.select("metric", "skey", "value", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
+    # Labels are rebuilt once per sample, before the fan-out to ticks.
+    s = (s.select(*SERIES, "value", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
          .filter(F.col("k_lo") <= F.col("k_hi"))
-         .select("metric", "skey", "value", F.explode(F.sequence("k_lo", "k_hi")).alias("k"))
-         .select("metric", "skey", grid.tick_at(F.col("k")).alias("tick"), "value"))
-    s = with_labels(s)
+         .transform(with_labels)
+         .select(*SERIES, "labels", "value", F.explode(F.sequence("k_lo", "k_hi")).alias("k"))
+         .select(*SERIES, "labels", grid.tick_at(F.col("k")).alias("tick"), "value"))
     cols = ["metric", "labels", "tick", "value"] + (["skey"] if keep_key else [])
     return s.select(*cols)
 
@@ -152,7 +157,7 @@ def rate_clean(s: DataFrame, grid: TickGrid, range_s: int = 300,
     r_us = range_s * MICROS
     w = Window.partitionBy(*SERIES).orderBy("ts")
     us = ts_us()
-    s = s.select("metric", "skey", "value", us.alias("us"),
+    s = s.select(*SERIES, "value", us.alias("us"),
                  F.lag("value").over(w).alias("prev_v"), F.lag(us).over(w).alias("prev_us"))
     k_lo = F.greatest(grid.first_tick_at_or_after(F.col("us")), F.lit(0))
     k_hi = F.least(grid.first_tick_at_or_after(F.col("us") + F.lit(r_us)) - 1, F.lit(grid.count - 1))
@@ -162,7 +167,7 @@ def rate_clean(s: DataFrame, grid: TickGrid, range_s: int = 300,
          .withColumn("t_us", F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)))
     drop = F.when(F.col("prev_v").isNotNull() & (F.col("value") < F.col("prev_v"))
                   & (F.col("prev_us") > F.col("t_us") - F.lit(r_us)), F.col("prev_v")).otherwise(F.lit(0.0))
-    agg = (s.groupBy("metric", "skey", "k", "t_us")
+    agg = (s.groupBy(*SERIES, "k", "t_us")
            .agg(F.count("*").alias("n"),
                 F.min("us").alias("t_first"), F.max("us").alias("t_last"),
                 F.min_by("value", "us").alias("first"), F.max_by("value", "us").alias("last"),
@@ -179,7 +184,7 @@ def rate_clean(s: DataFrame, grid: TickGrid, range_s: int = 300,
     head = F.when((inc > 0) & (F.col("first") >= 0),
                   F.least(head1, span * F.col("first") / inc)).otherwise(head1)
     rate = inc * (span + head + tail) / span / F.lit(float(range_s))
-    out = agg.select("metric", "skey", grid.tick_at(F.col("k")).alias("tick"),
+    out = agg.select(*SERIES, grid.tick_at(F.col("k")).alias("tick"),
                      F.when(F.col("has_inf"), F.lit(None).cast("double")).otherwise(rate).alias("rate"))
     out = with_labels(out)
     cols = ["metric", "labels", "tick", "rate"] + (["skey"] if keep_key else [])
