@@ -30,6 +30,7 @@ from .plans import detect
 from .plans import train
 from .sources import models
 from .sources import runs as runs_src
+from .sources import samples as samples_src
 from .session import run_dir
 from .sources.tables import read_table
 
@@ -707,3 +708,17 @@ def cpu_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (last.select("cluster", "pod", "timestamp", "cpu_usage_rate", "cpu_usage_rate_rolling_mean",
                         gap.alias("cpu_gap"), F.abs(gap).alias("abs_gap"))
             .orderBy(F.col("abs_gap").desc_nulls_last(), "cluster", "pod"))
+
+
+# ---------------------------------------------------------------- ingestion
+def ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and deduplicate raw samples into a table partitioned by metric and date.
+
+    Rejected rows go to a reject table beside it; the result is read back from
+    the written table.
+    """
+    raw = _samples(spark, tables_dir)
+    out = run_dir(spark, "ingest")
+    samples_src.rejects(raw).write.parquet(f"{out}/rejects")
+    samples_src.write_table(samples_src.deduplicate(raw), f"{out}/samples")
+    return samples_src.read_ingested(spark, f"{out}/samples")

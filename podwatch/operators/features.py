@@ -139,7 +139,7 @@ def rolling_stats(df: DataFrame, entity: Sequence[str], order: str,
     return df.select("*", *extra)
 
 
-def build_features(aligned: DataFrame, group: str, order: str = "timestamp",
+def build_features(aligned: DataFrame, group, order: str = "timestamp",
                    entity_extra: Sequence[str] = ("pod",), with_rolling: bool = True,
                    restart_absent_null: bool = True) -> DataFrame:
     """Aligned per-pod metrics to feature rows, in the collector's order.
@@ -151,9 +151,10 @@ def build_features(aligned: DataFrame, group: str, order: str = "timestamp",
     With ``restart_absent_null`` a group without any restart count gets a NULL
     delta (the derived column is absent too); otherwise the delta is 0.
     """
-    entity = [group, *entity_extra]
-    has = presence(aligned, [group], ALIGNED_METRICS)
-    df = aligned.join(has, on=group, how="left")
+    groups = [group] if isinstance(group, str) else list(group)
+    entity = [*groups, *entity_extra]
+    has = presence(aligned, groups, ALIGNED_METRICS)
+    df = aligned.join(has, on=groups, how="left")
     df = forward_fill(df, entity, order, ALIGNED_METRICS)
     df = restart_delta(df, entity, order,
                        present=F.col("has_pod_restarts_total") if restart_absent_null else None)
