@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import null_double, is_infinite, nan_to_null
+from ..session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def align_metrics(points: DataFrame, key: Sequence[str], names: Sequence[str] =
     the largest non-NULL one.
     """
     return (points.filter(F.col(name_col).isin(list(names)))
-            .groupBy(*key).pivot(name_col, list(names)).agg(F.max(value_col)))
+            .groupBy(*key).agg(*[F.max(F.when(F.col(name_col) == n, F.col(value_col))).alias(n) for n in names]))
 
 
 def forward_fill(df: DataFrame, entity: Sequence[str], order: str,
@@ -141,7 +142,7 @@ def rolling_stats(df: DataFrame, entity: Sequence[str], order: str,
 
 def build_features(aligned: DataFrame, group, order: str = "timestamp",
                    entity_extra: Sequence[str] = ("pod",), with_rolling: bool = True,
-                   restart_absent_null: bool = True) -> DataFrame:
+                   restart_absent_null: bool = True, materialize: bool = True) -> DataFrame:
     """Aligned per-pod metrics to feature rows, in the collector's order.
 
     ``group`` is the scope within which a metric with no value at all counts as
@@ -153,6 +154,12 @@ def build_features(aligned: DataFrame, group, order: str = "timestamp",
     """
     groups = [group] if isinstance(group, str) else list(group)
     entity = [*groups, *entity_extra]
+    if materialize:
+        # The aligned rows feed both the per-group presence flags and the
+        # per-pod windows; checkpointing them once (to the shared checkpoint
+        # folder) avoids computing the series twice and cuts the lineage.
+        shared_dir(aligned.sparkSession)
+        aligned = aligned.checkpoint(eager=True)
     has = presence(aligned, groups, ALIGNED_METRICS)
     df = aligned.join(has, on=groups, how="left")
     df = forward_fill(df, entity, order, ALIGNED_METRICS)

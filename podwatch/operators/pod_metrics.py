@@ -104,8 +104,9 @@ def pod_metrics_wide(samples: DataFrame, grid: TickGrid, namespace: str = "apps"
     that key is NULL. One pivot with listed values replaces five outer joins.
     """
     v = series_values(samples, pod_queries(namespace), grid, window_s)
-    return (v.groupBy("cluster", "pod", "tick").pivot("name", POD_SERIES)
-            .agg(F.sum("value")))
+    # Conditional sums need a single aggregation (a pivot plans two).
+    return (v.groupBy("cluster", "pod", "tick")
+            .agg(*[F.sum(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in POD_SERIES]))
 
 
 def gauge_sum(samples: DataFrame, metric: str, grid: TickGrid, group=("cluster",),
