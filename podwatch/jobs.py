@@ -722,3 +722,21 @@ def ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples_src.rejects(raw).write.parquet(f"{out}/rejects")
     samples_src.write_table(samples_src.deduplicate(raw), f"{out}/samples")
     return samples_src.read_ingested(spark, f"{out}/samples")
+
+
+def write_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each collector run as a labelled CSV file with a header, then read the runs back.
+
+    The rows of every collector collection get the label 'normal' and the
+    collection's time, are written as CSV (one folder per label and
+    collection), and are read back by header, binding columns by name.
+    """
+    r = _responses(spark, tables_dir)
+    f = collect.features_from_responses(r, "collector")
+    rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
+    out = run_dir(spark, "runs-csv")
+    collect.write_run(rows.drop("collection_id").withColumn("run", F.col("collected_at").cast("string")),
+                      out, fmt="csv", run_col="run")
+    back = runs_src.read_run_files(spark, f"{out}/label=*/run=*/*.csv")
+    return back.select("timestamp", "pod", *collect.FEATURE_COLUMNS, "collected_at",
+                       F.regexp_extract("source_file", "label=([^/]+)", 1).alias("label"))
