@@ -36,6 +36,8 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     """
     group = list(group)
     n = df.count()
+    if n == 0:
+        return df.select(*df.columns, *[F.lit(0).cast("long").alias(f"cum_{c}") for c in cols])
     buckets = max(1, min(10000, -(-n // rows_per_bucket)))
     b = df.withColumn("_bucket", range_bucket(df, key, buckets))
     if descending:
@@ -49,3 +51,41 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     wr = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.select(*df.columns, *[(F.sum(c).over(wr) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
     return out
+
+
+def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
+                    prefix: str = "q") -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, per group.
+
+    Equal values are first collapsed with their multiplicity (map-side
+    partial aggregation keeps heavy ties cheap), running counts over the
+    distinct values come from :func:`cumulative`, and the order statistics
+    at the needed ranks are picked in one aggregation per group. No task holds
+    more than one key range of one group, unlike a buffering percentile.
+    Returns ``group..., n, <prefix>0, <prefix>1, ...``; NULL values are skipped.
+    """
+    group = list(group)
+    whole = not group
+    if whole:
+        long, group = long.withColumn("_g", F.lit(0)), ["_g"]
+    vc = (long.filter(F.col(value).isNotNull()).groupBy(*group, value)
+          .agg(F.count(F.lit(1)).alias("_m")))
+    cum = cumulative(vc, value, ["_m"], group=group)
+    sizes = vc.groupBy(*group).agg(F.sum("_m").alias("_n"))
+    j = cum.join(sizes, group, "inner")
+    picks = []
+    for k, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks += [F.min(F.when(F.col("cum__m") > lo, F.col(value))).alias(f"_lo{k}"),
+                  F.min(F.when(F.col("cum__m") > hi, F.col(value))).alias(f"_hi{k}")]
+    agg = j.groupBy(*group, "_n").agg(*picks)
+    outs = []
+    for k, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        v_lo, v_hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
+        q = F.when(hi == lo, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
+        outs.append(q.alias(f"{prefix}{k}"))
+    keep = [] if whole else group
+    return agg.select(*keep, F.col("_n").alias("n"), *outs)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import is_finite, null_double
+from . import ordered
 
 
 def label_distribution(runs: DataFrame, label_col: str = "label") -> DataFrame:
@@ -39,15 +40,21 @@ def describe_by_label(runs: DataFrame, features: Sequence[str], label_col: str =
     long = unpivot_features(runs.select(label_col, *features), [label_col], features)
     v = F.when(is_finite("value"), F.col("value"))
     probs = [0.25, 0.5, 0.75]
-    q = (F.percentile_approx(v, probs, accuracy) if approx else F.percentile(v, probs))
-    agg = long.groupBy(label_col, "feature").agg(
+    stats = long.groupBy(label_col, "feature").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        *([F.percentile_approx(v, probs, accuracy).alias("q")] if approx else []))
+    if approx:
+        stats = stats.select("*", *[F.col("q")[i].alias(f"q{i}") for i in range(3)]).drop("q")
+    else:
+        finite = long.select(label_col, "feature", v.alias("value"))
+        q = ordered.exact_quantiles(finite, "value", probs, [label_col, "feature"]).drop("n")
+        stats = stats.join(q, [label_col, "feature"], "left")
     r = lambda c: F.bround(c, digits)
-    return agg.select(label_col, "feature", "count", r(F.col("mean")).alias("mean"),
-                      r(F.col("std")).alias("std"), r(F.col("min")).alias("min"),
-                      r(F.col("q")[0]).alias("q25"), r(F.col("q")[1]).alias("q50"),
-                      r(F.col("q")[2]).alias("q75"), r(F.col("max")).alias("max"))
+    return stats.select(label_col, "feature", "count", r(F.col("mean")).alias("mean"),
+                        r(F.col("std")).alias("std"), r(F.col("min")).alias("min"),
+                        r(F.col("q0")).alias("q25"), r(F.col("q1")).alias("q50"),
+                        r(F.col("q2")).alias("q75"), r(F.col("max")).alias("max"))
 
 
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -12,18 +12,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import ordered
+
 
 def robust_scaler_fit(df: DataFrame, features: Sequence[str], approx: bool = False,
                       accuracy: int = 10000) -> DataFrame:
-    """``feature, position, q1, median, q3, iqr, scale``; no rows for empty input."""
+    """``feature, position, q1, median, q3, iqr, scale``; no rows for empty input.
+
+    Exact quartiles use the distributed order-statistic selection of
+    :func:`ordered.exact_quantiles`; ``approx`` merges fixed-size sketches.
+    """
     probs = [0.25, 0.5, 0.75]
-    aggs = [(F.percentile_approx(c, probs, accuracy) if approx else F.percentile(c, probs)).alias(f"q{i}")
-            for i, c in enumerate(features)]
-    row = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
-                                 F.col(f"q{i}").alias("q")) for i, c in enumerate(features)])
-    fit = row.filter(F.col("_n") > 0).select(F.explode(entries).alias("e")).select("e.*")
-    q1, med, q3 = (F.col("q")[i].cast("double") for i in range(3))
+    feats = list(features)
+    if approx:
+        aggs = [F.percentile_approx(c, probs, accuracy).alias(f"q{i}") for i, c in enumerate(feats)]
+        row = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
+        entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
+                                     F.col(f"q{i}")[0].alias("a"), F.col(f"q{i}")[1].alias("b"),
+                                     F.col(f"q{i}")[2].alias("c")) for i, c in enumerate(feats)])
+        fit = row.filter(F.col("_n") > 0).select(F.explode(entries).alias("e")).select("e.*")
+    else:
+        long = df.unpivot([], feats, "feature", "value")
+        q = ordered.exact_quantiles(long, "value", probs, ["feature"], prefix="q")
+        pos = F.lit(None).cast("int")
+        for i, c in enumerate(feats):
+            pos = F.when(F.col("feature") == c, F.lit(i + 1)).otherwise(pos)
+        fit = q.select("feature", pos.alias("position"), F.col("q0").alias("a"), F.col("q1").alias("b"),
+                       F.col("q2").alias("c"))
+    q1, med, q3 = (F.col(x).cast("double") for x in ("a", "b", "c"))
     iqr = q3 - q1
     return fit.select("feature", "position", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
                       iqr.alias("iqr"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))

@@ -21,6 +21,7 @@ from ..operators import evaluation as ev
 from ..operators import forest as fr
 from ..operators import scaling as sc
 from ..operators.features import MODEL_FEATURES, select_features
+from ..operators.ordered import exact_quantiles
 from ..operators.split import stratified_split
 from ..sources.models import Model, save_model
 
@@ -69,7 +70,7 @@ def fit_model(train_rows: DataFrame, params: TrainParams, features) -> tuple[Mod
     forest = fr.fit_forest(scaled, features, IDENTITY, params.n_estimators, params.max_features,
                            params.random_state)
     scores = scaled.select(fr.score_column(spark, forest).alias("score"))
-    cutoff = scores.agg(F.percentile("score", 1.0 - params.contamination)).first()[0]
+    cutoff = exact_quantiles(scores, "score", [1.0 - params.contamination]).first()["q0"]
     model = Model(forest, scaler, float(cutoff), list(features),
                   {"contamination": params.contamination, "n_estimators": params.n_estimators,
                    "max_features": params.max_features, "random_state": params.random_state})
