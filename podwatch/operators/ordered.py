@@ -54,7 +54,7 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
 
 
 def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
-                    prefix: str = "q") -> DataFrame:
+                    prefix: str = "q", buffer_limit: int = 1_000_000) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.
 
     Equal values are first collapsed with their multiplicity (map-side
@@ -62,6 +62,8 @@ def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group:
     distinct values come from :func:`cumulative`, and the order statistics
     at the needed ranks are picked in one aggregation per group. No task holds
     more than one key range of one group, unlike a buffering percentile.
+    When the distinct (group, value) pairs number at most ``buffer_limit``,
+    a weighted exact percentile over them is used instead (same result).
     Returns ``group..., n, <prefix>0, <prefix>1, ...``; NULL values are skipped.
     """
     group = list(group)
@@ -70,6 +72,14 @@ def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group:
         long, group = long.withColumn("_g", F.lit(0)), ["_g"]
     vc = (long.filter(F.col(value).isNotNull()).groupBy(*group, value)
           .agg(F.count(F.lit(1)).alias("_m")))
+    keep = [] if whole else group
+    distinct = vc.count()
+    if distinct <= buffer_limit:
+        # Few distinct values (checked above): a weighted exact percentile per
+        # group buffers at most ``buffer_limit`` (value, count) pairs in total.
+        agg = vc.groupBy(*group).agg(F.sum("_m").alias("n"),
+                                     F.percentile(value, [float(p) for p in probs], F.col("_m")).alias("_q"))
+        return agg.select(*keep, "n", *[F.col("_q")[k].alias(f"{prefix}{k}") for k in range(len(probs))])
     cum = cumulative(vc, value, ["_m"], group=group)
     sizes = vc.groupBy(*group).agg(F.sum("_m").alias("_n"))
     j = cum.join(sizes, group, "inner")
@@ -87,5 +97,4 @@ def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group:
         v_lo, v_hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
         q = F.when(hi == lo, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
         outs.append(q.alias(f"{prefix}{k}"))
-    keep = [] if whole else group
     return agg.select(*keep, F.col("_n").alias("n"), *outs)

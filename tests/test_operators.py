@@ -257,3 +257,15 @@ def test_breach_alert_holds_before_firing(spark):
     sli = spark.createDataFrame(rows, "cluster string, tick timestamp, sli double")
     out = slo.breach_alert(sli, grid, grid, hold_s=120, lookback_s=60).orderBy("tick").collect()
     assert [r["state"] for r in out] == ["inactive", "pending", "pending", "firing", "inactive", "pending"]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_both_paths(spark, limit):
+    from podwatch.operators.ordered import exact_quantiles
+    import numpy as np
+    vals = [float(v) for v in np.random.default_rng(1).integers(0, 50, 500)] + [0.0] * 300
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(vals)], "g int, v double")
+    q = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.97], ["g"], buffer_limit=limit).collect()}
+    for g in (0, 1):
+        ref = np.quantile([v for i, v in enumerate(vals) if i % 2 == g], [0.1, 0.5, 0.97])
+        assert [q[g]["q0"], q[g]["q1"], q[g]["q2"]] == pytest.approx(list(ref))
