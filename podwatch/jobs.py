@@ -436,10 +436,13 @@ SWEEP_CONFIGS = [(100, 0.148), (150, 0.08), (250, 0.10), (300, 0.10)]
 
 def sweep_forest_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train one forest per configuration and rank them by F1, then precision."""
+    runs = _runs(spark, tables_dir)
+    work = run_dir(spark, "sweep")
+    split = train.written_split(spark, runs, f"{work}/split")
     rows = []
     for i, (trees, cont) in enumerate(SWEEP_CONFIGS, start=1):
         p = train.TrainParams(contamination=cont, n_estimators=trees)
-        _, m, _ = trained_model(spark, tables_dir, p)
+        _, m, _ = train.train_and_evaluate(spark, runs, f"{work}/run{i}", p, version=i, split=split)
         rows.append((i, *[m[c] for c in RUN_RESULT]))
     df = spark.createDataFrame(rows, "run_id bigint, " + RUN_RESULT_SCHEMA)
     df = df.withColumn("status", F.lit("FINISHED")).withColumn("experiment", F.lit("sweep"))

@@ -100,13 +100,25 @@ def evaluate(scored: DataFrame) -> dict:
     return m
 
 
+def written_split(spark: SparkSession, runs: DataFrame, path: str, params: TrainParams = TrainParams(),
+                  features=MODEL_FEATURES) -> DataFrame:
+    """The split rows, written once to ``path`` and read back."""
+    feats = [f for f in features if f in runs.columns]
+    split_rows(runs, params, feats).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def train_and_evaluate(spark: SparkSession, runs: DataFrame, work: str, params: TrainParams = TrainParams(),
-                       version: int = 1, features=MODEL_FEATURES) -> tuple[Model, dict, str]:
-    """Train, evaluate and save one model; returns (model, metrics, model path)."""
+                       version: int = 1, features=MODEL_FEATURES,
+                       split: DataFrame | None = None) -> tuple[Model, dict, str]:
+    """Train, evaluate and save one model; returns (model, metrics, model path).
+
+    ``split`` reuses rows already split with the same seed and test size
+    (a parameter sweep splits once).
+    """
     feats = [f for f in features if f in runs.columns]
-    split = split_rows(runs, params, feats)
-    split.write.mode("errorifexists").parquet(f"{work}/split")
-    split = spark.read.parquet(f"{work}/split")
+    if split is None:
+        split = written_split(spark, runs, f"{work}/split", params, feats)
     train = split.filter(~F.col("is_test") & (F.col("y") == 0))
     test = split.filter(F.col("is_test"))
     model, fit = fit_model(train, params, feats)
