@@ -2,8 +2,9 @@
 precision/recall/F1, per-class report, ROC curve, AUC and score histograms.
 
 Ground truth is an existence test (an injection on the same pod running at the
-event time), planned as one existence join, so overlapping injections count
-once and no event is duplicated. Curves and AUC use distributed prefix sums
+event time): merged injection intervals are bucketed by time, and events are
+semi- and anti-joined on (pod, bucket), so overlapping injections count once,
+no event is duplicated and a hot pod does not land in one task. Curves and AUC use distributed prefix sums
 over distinct scores; ties count half.
 """
 
@@ -23,19 +24,44 @@ def unique_events(events: DataFrame, key: str = "event_id") -> DataFrame:
     return events.dropDuplicates([key])
 
 
+def injection_spans(injections: DataFrame, bucket_s: int = 300) -> DataFrame:
+    """Merged injection intervals per pod, one row per time bucket they touch.
+
+    Overlapping injections on a pod are merged (gaps and islands over the
+    pod's own injections), so an event matches at most one interval, and each
+    interval is listed under every ``bucket_s`` bucket it covers.
+    """
+    end = F.coalesce(F.col("ended_at"), F.col("started_at") + F.make_dt_interval(secs=F.col("duration_s")))
+    inj = (injections.select("pod", F.unix_micros("started_at").alias("s"), F.unix_micros(end).alias("e"))
+           .filter(F.col("e") > F.col("s")))
+    w = Window.partitionBy("pod").orderBy("s", "e")
+    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    inj = inj.withColumn("_new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
+    inj = inj.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = inj.groupBy("pod", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    b = F.lit(bucket_s * 1_000_000)
+    return merged.select("pod", "s", "e", F.explode(F.sequence(F.floor(F.col("s") / b).cast("long"),
+                                                             F.floor((F.col("e") - 1) / b).cast("long"))).alias("_b"))
+
+
 def with_truth(events: DataFrame, injections: DataFrame, time_col: str = "tick_time",
-               out: str = "actual") -> DataFrame:
+               out: str = "actual", bucket_s: int = 300) -> DataFrame:
     """Add ``actual`` = 1 when an injection on the same pod runs at the event time.
 
     An injection runs in [started_at, end), where end is ``ended_at`` or, when
-    that was not recorded, ``started_at + duration_s``.
+    that was not recorded, ``started_at + duration_s``. The match is an
+    equi-join on (pod, time bucket) with the interval test as a residual
+    condition, so a pod with a large share of the events is spread over its
+    buckets, and adaptive execution can split what remains skewed. Overlapping
+    injections count once; no event is duplicated.
     """
-    e = events.alias("_e")
-    i = injections.alias("_i")
-    end = F.coalesce(F.col("_i.ended_at"), F.col("_i.started_at") + F.make_dt_interval(secs=F.col("_i.duration_s")))
-    t = F.col(f"_e.{time_col}").outer()
-    running = i.where((F.col("_i.pod") == F.col("_e.pod").outer()) & (F.col("_i.started_at") <= t) & (t < end)).exists()
-    return e.withColumn(out, running.cast("int"))
+    spans = injection_spans(injections, bucket_s)
+    t = F.unix_micros(F.col(time_col))
+    e = events.withColumn("_b", F.floor(t / F.lit(bucket_s * 1_000_000)).cast("long")).withColumn("_t", t)
+    cond = ((e["pod"] == spans["pod"]) & (e["_b"] == spans["_b"]) & (spans["s"] <= e["_t"]) & (e["_t"] < spans["e"]))
+    hit = e.join(spans, cond, "left_semi").withColumn(out, F.lit(1))
+    miss = e.join(spans, cond, "left_anti").withColumn(out, F.lit(0))
+    return hit.unionByName(miss).drop("_b", "_t")
 
 
 def with_prediction(events: DataFrame, flag: str = "is_anomaly", out: str = "predicted") -> DataFrame:

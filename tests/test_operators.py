@@ -269,3 +269,18 @@ def test_exact_quantiles_both_paths(spark, limit):
     for g in (0, 1):
         ref = np.quantile([v for i, v in enumerate(vals) if i % 2 == g], [0.1, 0.5, 0.97])
         assert [q[g]["q0"], q[g]["q1"], q[g]["q2"]] == pytest.approx(list(ref))
+
+
+def test_truth_counts_overlapping_injections_once(spark):
+    ev = spark.createDataFrame(
+        [(i, "c", T0 + timedelta(seconds=s), p) for i, (s, p) in enumerate(
+            [(0, "a"), (299, "a"), (300, "a"), (900, "a"), (1000, "a"), (50, "b"), (700, "b")])],
+        "event_id long, cluster string, tick_time timestamp, pod string")
+    inj = spark.createDataFrame([
+        (1, "ns", "a", T0, T0 + timedelta(seconds=600), 600, 1, 1),       # covers 0..600
+        (2, "ns", "a", T0 + timedelta(seconds=250), None, 700, 1, 1),     # covers 250..950, no recorded end
+        (3, "ns", "b", T0 + timedelta(seconds=60), T0 + timedelta(seconds=60), 0, 1, 1),  # empty
+    ], "injection_id long, namespace string, pod string, started_at timestamp, ended_at timestamp, "
+       "duration_s int, cpu_workers int, memory_mb int")
+    out = {r["event_id"]: r["actual"] for r in evaluation.with_truth(ev, inj).collect()}
+    assert out == {0: 1, 1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0}
