@@ -31,7 +31,7 @@ from .plans import train
 from .sources import models
 from .sources import runs as runs_src
 from .sources import samples as samples_src
-from .session import run_dir
+from .session import run_dir, shared_dir
 from .sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -243,11 +243,14 @@ def collect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned by label and returns the rows read back from it.
     """
     samples = _samples(spark, tables_dir)
-    stats = collect.collection_log(samples, GRID_15S, NAMESPACE, LOOKBACK_S).collect()
+    # The per-series values feed both the log and the features: compute them once.
+    shared_dir(spark)
+    values = pm.series_values(samples, pm.pod_queries(NAMESPACE), GRID_15S, LOOKBACK_S).checkpoint(eager=True)
+    stats = collect.collection_log(samples, GRID_15S, NAMESPACE, LOOKBACK_S, values=values).collect()
     for s in stats:
         log.info("metric %s: %d series, %d points", s["name"], s["series"], s["points"])
     collect.require_data(stats)
-    f = collect.features_from_samples(samples, GRID_15S, NAMESPACE, LOOKBACK_S)
+    f = collect.features_from_samples(samples, GRID_15S, NAMESPACE, LOOKBACK_S, values=values)
     rows = collect.label_rows(f, "normal")
     out = run_dir(spark, "collector")
     collect.write_run(rows, f"{out}/runs")

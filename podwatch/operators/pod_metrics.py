@@ -103,9 +103,13 @@ def pod_metrics_wide(samples: DataFrame, grid: TickGrid, namespace: str = "apps"
     A key exists when any series has a value there; a series without a value at
     that key is NULL. One pivot with listed values replaces five outer joins.
     """
-    v = series_values(samples, pod_queries(namespace), grid, window_s)
+    return wide_from_values(series_values(samples, pod_queries(namespace), grid, window_s))
+
+
+def wide_from_values(values: DataFrame) -> DataFrame:
+    """Per-series values (``series_values``) summed and aligned per (cluster, pod, tick)."""
     # Conditional sums need a single aggregation (a pivot plans two).
-    return (v.groupBy("cluster", "pod", "tick")
+    return (values.groupBy("cluster", "pod", "tick")
             .agg(*[F.sum(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in POD_SERIES]))
 
 

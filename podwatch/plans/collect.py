@@ -25,13 +25,18 @@ FEATURE_COLUMNS = feat.BASE_COLUMNS + feat.ROLLING_COLUMNS
 
 
 def features_from_samples(samples: DataFrame, grid: TickGrid, namespace: str = "apps",
-                          window_s: int = 300, restart_absent_null: bool = True) -> DataFrame:
+                          window_s: int = 300, restart_absent_null: bool = True,
+                          values: DataFrame | None = None) -> DataFrame:
     """Per ``(cluster, pod, tick)`` feature rows built from raw samples.
 
     Returns ``cluster, timestamp, pod`` and the 18 feature columns. A metric
     with no value anywhere in a cluster is ignored there and stays NULL.
+    ``values`` may pass per-series values already computed by
+    ``pod_metrics.series_values`` (for example, materialised for the log).
     """
-    wide = pm.pod_metrics_wide(samples, grid, namespace, window_s).withColumnRenamed("tick", "timestamp")
+    if values is None:
+        values = pm.series_values(samples, pm.pod_queries(namespace), grid, window_s)
+    wide = pm.wide_from_values(values).withColumnRenamed("tick", "timestamp")
     f = feat.build_features(wide, "cluster", "timestamp", restart_absent_null=restart_absent_null)
     return f.select("cluster", "timestamp", "pod", *FEATURE_COLUMNS)
 
@@ -76,9 +81,9 @@ def write_run(rows: DataFrame, path: str, fmt: str = "parquet", run_col: str | N
 
 
 def collection_log(samples: DataFrame, grid: TickGrid, namespace: str = "apps",
-                   window_s: int = 300) -> DataFrame:
+                   window_s: int = 300, values: DataFrame | None = None) -> DataFrame:
     """Series and point counts per per-pod metric, as the collector logs them."""
-    v = pm.series_values(samples, pm.pod_queries(namespace), grid, window_s)
+    v = values if values is not None else pm.series_values(samples, pm.pod_queries(namespace), grid, window_s)
     return (v.groupBy("name")
             .agg(F.countDistinct("metric", "labels").alias("series"), F.count("*").alias("points")))
 
