@@ -78,3 +78,39 @@ def test_stream_resumes_from_checkpoint(spark, scratch):
     got = stream_result(spark, folder, 1)
     assert rows_of(got) == batch_result(spark, unique)
     assert got.groupBy("event_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_ingest_stream_resumes_without_duplicates(spark, scratch):
+    from podwatch.sources import samples as ingest
+    from podwatch.sources.tables import SAMPLES
+    rnd = random.Random(2)
+    rows = []
+    for i in range(400):
+        labels = {"cluster": "c1", "pod": f"p{i % 3}", "namespace": "apps"}
+        ts = T0 + timedelta(seconds=15 * (i // 3))
+        rows.append(("m", labels, ts, float(rnd.randrange(100))))
+    rows += [rows[10], ("m", rows[20][1], rows[20][2], float("nan")), ("m", rows[30][1], rows[30][2], 1e9)]
+    rows += [(None, {"pod": "x"}, T0, 1.0), ("m", None, T0, 1.0)]
+    # The last row moves the watermark past every other row so the finite input is flushed.
+    marker = ("m", {"cluster": "~end"}, T0 + timedelta(days=1), 0.0)
+    folder = os.path.join(scratch, "ingest")
+    half = len(rows) // 2
+
+    def put(part, name):
+        spark.createDataFrame(part, SAMPLES).coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
+
+    def run():
+        for q in ingest.ingest_stream(spark, folder + "/*", folder + "-table", folder + "-rejects", folder + "-ck",
+                                      lateness="2 hours"):
+            q.awaitTermination()
+
+    put(rows[:half], "a")
+    run()
+    put(rows[half:], "b")
+    put([marker], "c")
+    run()
+    got = ingest.read_ingested(spark, folder + "-table").filter(F.col("cluster") != "~end")
+    want = ingest.deduplicate(spark.createDataFrame(rows, SAMPLES))
+    key = lambda df: sorted((r["pod"], r["ts"], r["value"]) for r in df.collect())
+    assert key(got) == key(want)
+    assert spark.read.parquet(folder + "-rejects").count() == 2
