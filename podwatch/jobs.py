@@ -125,14 +125,24 @@ def _responses(spark, tables_dir):
     return read_table(spark, tables_dir, "range_responses")
 
 
+def _write_rejects(spark, responses, kind):
+    out = run_dir(spark, "decode")
+    resp.rejects(responses.filter(F.col("query_kind") == kind)).write.parquet(f"{out}/rejects")
+    return out
+
+
 def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points of every usable stored range answer."""
-    return resp.decode_range(_responses(spark, tables_dir))
+    """Points of every usable stored range answer; unusable answers go to a reject table."""
+    r = _responses(spark, tables_dir)
+    _write_rejects(spark, r, "range")
+    return resp.decode_range(r)
 
 
 def decode_instant_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series values of every usable stored instant answer."""
-    return resp.decode_instant(_responses(spark, tables_dir))
+    """Series values of every usable stored instant answer; unusable answers go to a reject table."""
+    r = _responses(spark, tables_dir)
+    _write_rejects(spark, r, "instant")
+    return resp.decode_instant(r)
 
 
 def collection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +221,15 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     """
     r = _responses(spark, tables_dir)
     out = run_dir(spark, "collector")
-    resp.rejects(r.filter(F.col("caller") == "collector")).write.mode("append").parquet(f"{out}/rejects")
+    collector = r.filter(F.col("caller") == "collector")
+    resp.rejects(collector).write.mode("append").parquet(f"{out}/rejects")
+    # A collection whose every metric is empty cannot form a run: it is logged and
+    # recorded instead of failing the other collections.
+    points = resp.decode_range(collector).filter(F.col("value").isNotNull()).select("collection_id").distinct()
+    empty = collector.select("collection_id").distinct().join(points, "collection_id", "left_anti")
+    empty.write.parquet(f"{out}/empty_collections")
+    for row in spark.read.parquet(f"{out}/empty_collections").limit(100).collect():
+        log.warning("collection %s: every metric is empty; no run written", row["collection_id"])
     f = collect.features_from_responses(r, "collector")
     rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
     collect.write_run(rows, f"{out}/runs", run_col="collection_id")
