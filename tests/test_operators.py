@@ -284,3 +284,15 @@ def test_truth_counts_overlapping_injections_once(spark):
        "duration_s int, cpu_workers int, memory_mb int")
     out = {r["event_id"]: r["actual"] for r in evaluation.with_truth(ev, inj).collect()}
     assert out == {0: 1, 1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0}
+
+
+def test_split_with_heavy_copies_is_exact(spark):
+    from podwatch.operators.split import stratified_split
+    copy = ("f0", T0, "hot", "normal")
+    rows = [copy] * 70 + [(f"f{i}", T0 + timedelta(seconds=i), f"p{i}", "anomaly" if i % 4 == 0 else "normal")
+                          for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "source_file string, timestamp timestamp, pod string, label string")
+    df = df.withColumn("y", F.when(F.col("label") == "anomaly", 1).otherwise(0))
+    out = stratified_split(df, identity=["source_file", "timestamp", "pod"], rows_per_bucket=4)
+    counts = {r["y"]: r["n"] for r in out.filter("is_test").groupBy("y").agg(F.count("*").alias("n")).collect()}
+    assert counts == class_quotas({0: 100, 1: 10}) and out.count() == 110
