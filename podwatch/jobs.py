@@ -670,7 +670,9 @@ def pod_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current value and colour band of each health stat per cluster."""
-    sli = availability_sli(spark, tables_dir)
+    # The SLI rows (one per cluster and 5 minute tick) feed three panels: compute them once.
+    shared_dir(spark)
+    sli = availability_sli(spark, tables_dir).checkpoint(eager=True)
     b = slo.with_budgets(sli)
     panels = [
         ready_pod_count(spark, tables_dir).select("cluster", "tick", F.lit("ready_pods").alias("panel"),
