@@ -273,6 +273,8 @@ def collect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "collector")
     collect.write_run(rows, f"{out}/runs")
     back = spark.read.parquet(f"{out}/runs")
+    aligned_rows = pm.wide_from_values(values).count()
+    log.info("rows: %d aligned, %d dropped as incomplete", aligned_rows, aligned_rows - back.count())
     return back.select("cluster", "timestamp", "pod", *collect.FEATURE_COLUMNS, "label")
 
 

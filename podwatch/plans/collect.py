@@ -75,7 +75,8 @@ def write_run(rows: DataFrame, path: str, fmt: str = "parquet", run_col: str | N
     parts = ["label"] + ([run_col] if run_col else [])
     w = rows.write.mode("append").partitionBy(*parts)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        # Microsecond timestamps with their offset, so a run reads back exactly.
+        w.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
     else:
         w.format(fmt).save(path)
 

@@ -12,7 +12,7 @@ from podwatch.sql import reference_sql
 from .compare import assert_same_rows, duck
 from .conftest import data_root
 
-ORDERED = {"pod_status_table"}
+ORDERED = {"pod_status_table", "cpu_outliers"}
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
