@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def range_bucket(df: DataFrame, key: str, buckets: int, accuracy: int = 10000):
-    """Column giving the index of the approximate-quantile range holding ``key``."""
+def with_range_bucket(df: DataFrame, key: str, buckets: int, out: str = "_bucket",
+                      accuracy: int = 10000) -> DataFrame:
+    """Add ``out``: the index of the approximate-quantile range holding ``key``.
+
+    Range bounds come from one sketch pass; each row finds its range by binary
+    search (``Bucketizer``), so the cost per row grows with log(buckets).
+    Equal keys always share a range and ranges are ordered like the keys.
+    """
     if buckets <= 1:
-        return F.lit(0)
+        return df.withColumn(out, F.lit(0).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, probs, accuracy).alias("b")).first()["b"] or []
-    bounds = sorted({float(b) for b in bounds if b is not None})
+    bounds = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("b")).first()["b"] or []
+    bounds = sorted({float(b) for b in bounds if b is not None and b == b})
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < F.col(key)))
+        return df.withColumn(out, F.lit(0).cast("double"))
+    from pyspark.ml.feature import Bucketizer
+    splits = [float("-inf"), *bounds, float("inf")]
+    tmp = df.withColumn("_key_d", F.col(key).cast("double"))
+    b = Bucketizer(splits=splits, inputCol="_key_d", outputCol=out, handleInvalid="keep")
+    return b.transform(tmp).drop("_key_d")
 
 
 def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str] = (),
@@ -39,7 +48,7 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     if n == 0:
         return df.select(*df.columns, *[F.lit(0).cast("long").alias(f"cum_{c}") for c in cols])
     buckets = max(1, min(10000, -(-n // rows_per_bucket)))
-    b = df.withColumn("_bucket", range_bucket(df, key, buckets))
+    b = with_range_bucket(df, key, buckets)
     if descending:
         b = b.withColumn("_bucket", -F.col("_bucket"))
     sums = b.groupBy(*group, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
@@ -54,7 +63,8 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
 
 
 def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
-                    prefix: str = "q", buffer_limit: int = 1_000_000) -> DataFrame:
+                    prefix: str = "q", buffer_limit: int = 1_000_000,
+                    rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.
 
     Equal values are first collapsed with their multiplicity (map-side
@@ -80,7 +90,7 @@ def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group:
         agg = vc.groupBy(*group).agg(F.sum("_m").alias("n"),
                                      F.percentile(value, [float(p) for p in probs], F.col("_m")).alias("_q"))
         return agg.select(*keep, "n", *[F.col("_q")[k].alias(f"{prefix}{k}") for k in range(len(probs))])
-    cum = cumulative(vc, value, ["_m"], group=group)
+    cum = cumulative(vc, value, ["_m"], group=group, rows_per_bucket=rows_per_bucket)
     sizes = vc.groupBy(*group).agg(F.sum("_m").alias("_n"))
     j = cum.join(sizes, group, "inner")
     picks = []
