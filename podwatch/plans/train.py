@@ -77,14 +77,26 @@ def fit_model(train_rows: DataFrame, params: TrainParams, features) -> tuple[Mod
     return model, fit
 
 
+def score_expression(spark: SparkSession, model: Model):
+    """The scoring column of a model: scaled features into the broadcast forest.
+
+    Built once per model and session, so repeated scoring (every stream batch,
+    every job on the same model) reuses one broadcast of the node arrays.
+    """
+    cache = model.__dict__.setdefault("_score_columns", {})
+    key = spark.sparkContext.applicationId
+    if key not in cache:
+        cols = [(F.col(f) - F.lit(m)) / F.lit(s) for f, m, s in model.scaler]
+        cache[key] = fr.score_column(spark, model.forest, cols)
+    return cache[key]
+
+
 def score(df: DataFrame, model: Model, strict: bool = True) -> DataFrame:
     """Add ``score`` (NULL when a feature is not finite) using the model's own scaler."""
     missing = [f for f in model.features if f not in df.columns]
     if missing and strict:
         raise ValueError(f"missing saved model features: {missing}")
-    spark = df.sparkSession
-    cols = [(F.col(f) - F.lit(m)) / F.lit(s) for f, m, s in model.scaler]
-    return df.withColumn("score", fr.score_column(spark, model.forest, cols))
+    return df.withColumn("score", score_expression(df.sparkSession, model))
 
 
 def predict(scored: DataFrame, model: Model, out: str = "predicted") -> DataFrame:
