@@ -132,10 +132,16 @@ def _write_rejects(spark, responses, kind):
 
 
 def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points of every usable stored range answer; unusable answers go to a reject table."""
-    r = _responses(spark, tables_dir)
-    _write_rejects(spark, r, "range")
-    return resp.decode_range(r)
+    """Points of every usable stored range answer; unusable answers go to a reject table.
+
+    Bodies are parsed once: points and rejects are written together, and the
+    two parts are read back separately.
+    """
+    out = run_dir(spark, "decode")
+    both = resp.decode_range_with_rejects(_responses(spark, tables_dir))
+    both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
+    return (spark.read.parquet(out).filter(~F.col("rejected"))
+            .select("response_id", "collection_id", "query_name", "pod", "timestamp", "value"))
 
 
 def decode_instant_response(spark: SparkSession, tables_dir: str) -> DataFrame:

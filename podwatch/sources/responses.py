@@ -69,6 +69,27 @@ def _check_strict(parsed: DataFrame) -> None:
         raise ValueError(f"unusable response {bad[0]['response_id']}: {bad[0]['reason']}")
 
 
+def decode_range_with_rejects(responses: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Points of usable range answers and one row per unusable answer, in one parse.
+
+    Point rows have ``reason`` NULL; a reject row carries its reason and NULL
+    pod, time and value. Writing this once and reading the two parts back
+    parses every body a single time.
+    """
+    p = parse_bodies(responses.filter(F.col("query_kind") == "range"))
+    series = F.when(F.col("ok"), F.col("parsed.data.result"))
+    s = p.select(*META, *extra, "reason", F.explode_outer(series).alias("s"))
+    s = s.filter(F.col("reason").isNotNull() | F.col("s").isNotNull())
+    s = s.select(*META, *extra, "reason",
+                 F.when(F.col("reason").isNull(),
+                        F.coalesce(F.try_element_at(F.col("s.metric"), F.lit("pod")), F.lit("unknown"))).alias("pod"),
+                 F.explode_outer(F.col("s.values")).alias("pt"))
+    s = s.filter(F.col("reason").isNotNull() | F.col("pt").isNotNull())
+    return s.select(*META, *extra, "pod",
+                    _epoch_to_ts(F.try_element_at("pt", F.lit(1))).alias("timestamp"),
+                    _value(F.try_element_at("pt", F.lit(2))).alias("value"), "reason")
+
+
 def decode_range(responses: DataFrame, strict: bool = False, extra: tuple = ()) -> DataFrame:
     """One row per point of every series of usable range answers.
 

@@ -297,3 +297,18 @@ def test_split_with_heavy_copies_is_exact(spark):
     out = stratified_split(df, identity=["source_file", "timestamp", "pod"], rows_per_bucket=4)
     counts = {r["y"]: r["n"] for r in out.filter("is_test").groupBy("y").agg(F.count("*").alias("n")).collect()}
     assert counts == class_quotas({0: 100, 1: 10}) and out.count() == 110
+
+
+def test_decode_with_rejects_in_one_parse(spark):
+    # Made-up response bodies for the test.
+    ok = json.dumps({"status": "success", "data": {"resultType": "matrix", "result": [
+        {"metric": {"pod": "a"}, "values": [[1767225600.0, "1"], [1767225615.0, "2"]]}]}})
+    empty = json.dumps({"status": "success", "data": {"resultType": "matrix", "result": []}})
+    err = json.dumps({"status": "error", "errorType": "timeout", "error": "query timed out"})
+    rows = [(i, 1, "collector", "cpu_usage_rate", "range", "apps", T0, T0, 15, T0, st, b)
+            for i, (st, b) in enumerate([(200, ok), (200, empty), (503, err), (502, "bad gateway")])]
+    both = responses.decode_range_with_rejects(spark.createDataFrame(rows, RESPONSES)).collect()
+    points = [r for r in both if r["reason"] is None]
+    rejects = sorted((r["response_id"], r["reason"]) for r in both if r["reason"] is not None)
+    assert [(r["pod"], r["value"]) for r in sorted(points, key=lambda r: r["timestamp"])] == [("a", 1.0), ("a", 2.0)]
+    assert rejects == [(2, "http 503"), (3, "http 502")]
