@@ -140,7 +140,7 @@ def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "decode")
     both = resp.decode_range_with_rejects(_responses(spark, tables_dir))
     both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
-    return (spark.read.parquet(out).filter(~F.col("rejected"))
+    return (spark.read.parquet(out).filter(~F.col("rejected").cast("boolean"))
             .select("response_id", "collection_id", "query_name", "pod", "timestamp", "value"))
 
 
@@ -228,15 +228,21 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     r = _responses(spark, tables_dir)
     out = run_dir(spark, "collector")
     collector = r.filter(F.col("caller") == "collector")
-    resp.rejects(collector).write.mode("append").parquet(f"{out}/rejects")
+    # Bodies are parsed once: points and rejects are written together and read back.
+    both = resp.decode_range_with_rejects(collector)
+    both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded").withColumn("rejected", F.col("rejected").cast("boolean"))
+    decoded.filter(F.col("rejected")).select("response_id", "collection_id", "query_name", "reason") \
+        .write.parquet(f"{out}/rejects")
+    points = decoded.filter(~F.col("rejected")).drop("rejected", "reason")
     # A collection whose every metric is empty cannot form a run: it is logged and
     # recorded instead of failing the other collections.
-    points = resp.decode_range(collector).filter(F.col("value").isNotNull()).select("collection_id").distinct()
-    empty = collector.select("collection_id").distinct().join(points, "collection_id", "left_anti")
+    with_values = points.filter(F.col("value").isNotNull()).select("collection_id").distinct()
+    empty = collector.select("collection_id").distinct().join(with_values, "collection_id", "left_anti")
     empty.write.parquet(f"{out}/empty_collections")
     for row in spark.read.parquet(f"{out}/empty_collections").limit(100).collect():
         log.warning("collection %s: every metric is empty; no run written", row["collection_id"])
-    f = collect.features_from_responses(r, "collector")
+    f = collect.features_from_points(points)
     rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
     collect.write_run(rows, f"{out}/runs", run_col="collection_id")
     back = spark.read.parquet(f"{out}/runs")

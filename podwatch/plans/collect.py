@@ -57,6 +57,14 @@ def features_from_responses(responses: DataFrame, caller: str | None = "collecto
     return f.select("collection_id", "timestamp", "pod", *FEATURE_COLUMNS)
 
 
+def features_from_points(points: DataFrame, restart_absent_null: bool = True) -> DataFrame:
+    """Feature rows from decoded range points (``collection_id, query_name, pod, timestamp, value``)."""
+    wide = feat.align_metrics(points, ["collection_id", "timestamp", "pod"])
+    wide = wide.select("collection_id", "timestamp", "pod", *feat.ALIGNED_METRICS)
+    f = feat.build_features(wide, "collection_id", "timestamp", restart_absent_null=restart_absent_null)
+    return f.select("collection_id", "timestamp", "pod", *FEATURE_COLUMNS)
+
+
 def label_rows(features: DataFrame, label: str | None = "normal", label_col: str | None = None,
                collected_at=None) -> DataFrame:
     """Stamp a run label (a constant, or an existing column) and a collection time."""
