@@ -15,6 +15,7 @@ of those pairs only the ones whose lines are not joined yet are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +79,23 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return found
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the character shingles of two lines."""
-    x, y = ({s[i:i + SHINGLE] for i in range(max(1, len(s) - SHINGLE + 1))} for s in (a, b))
-    both = len(x & y)
-    return both / (len(x) + len(y) - both)
+def shingle_codes(line: str) -> np.ndarray:
+    """Different shingles of a line as sorted 64-bit codes. A line shorter than a shingle is one itself."""
+    line = line.ljust(SHINGLE, "\0")
+    h, size, factor = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64), 1, int(MIXERS[0])
+    while size < SHINGLE:
+        h = h[:-size] * np.uint64(factor) + h[size:]
+        factor = factor * factor % (1 << 64)
+        size *= 2
+    return np.unique(h)
+
+
+def similarity(x: np.ndarray, y: np.ndarray) -> float:
+    """Jaccard similarity of two sets of shingle codes."""
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared / (len(both) - shared)
 
 
 def _buckets(docs: DataFrame) -> DataFrame:
@@ -108,16 +121,23 @@ def _buckets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "bucket long, line long")
 
 
+def _bitmap(ids: DataFrame, column: str) -> DataFrame:
+    """A set of ids as a bitmap of fixed size: (word, bits), 2^20 rows at most.
+
+    Other ids can share a bit, so it serves to leave out most of the rest before an exact join.
+    """
+    slot = f"pmod({column}, {1 << FILTER_BITS})"
+    return (ids.groupBy(F.expr(f"shiftright({slot}, 5)").alias("word"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} % 32 as int)))").alias("bits")))
+
+
 def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows (row, key, number, line, text) for every line that is not blank.
 
     ``text`` is given once a task for lines in ``wanted`` (and for the few that a
     filter of fixed size takes for them), so that only those texts are moved.
     """
-    slot = F.pmod("line", F.lit(1 << FILTER_BITS))
-    words = (wanted.groupBy(F.shiftright(slot, 5).alias("word"))
-             .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(line, {1 << FILTER_BITS}) % 32 as int)))").alias("bits"))
-             .toPandas())
+    words = _bitmap(wanted, "line").toPandas()
     table = np.zeros(1 << FILTER_BITS - 5, np.uint32)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -152,9 +172,13 @@ def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact similarity of each pair (a, b) of lines."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, x, y = batch.columns
-            found = [similarity(s, t) for s, t in zip(x.to_pylist(), y.to_pylist())]
+        for piece in (q for batch in batches for p in pieces(batch, 2) for q in pieces(p, 3)):
+            a, b, x, y = piece.columns
+            codes: dict[str, np.ndarray] = {}  # lines of a large bucket come again and again
+            for line in chain(x.to_pylist(), y.to_pylist()):
+                if line not in codes:
+                    codes[line] = shingle_codes(line)
+            found = [similarity(codes[s], codes[t]) for s, t in zip(x.to_pylist(), y.to_pylist())]
             yield pa.RecordBatch.from_arrays([a, b, pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
     return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
@@ -198,30 +222,40 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .filter(F.col("similarity") >= SIMILARITY).select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(more), "a", "b")
 
-    kept = (lines.select("row", "key", "number", "line").join(groups.toDF("line", "component"), "line", "left")
-            .groupBy(F.coalesce("component", "line").alias("component"))
-            .agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row", "number")).alias("first"))
-            .groupBy(F.col("first.row").alias("__row")).agg(F.collect_list("first.number").alias("__kept")))
-    return _rewrite(source.withColumn("__row", row).join(kept, "__row", "left").drop("__row"), text)
+    labelled = (lines.select("row", "key", "number", "line").join(groups.toDF("line", "component"), "line", "left")
+                .select("row", "key", "number", F.coalesce("component", "line").alias("component")))
+    firsts = (labelled.groupBy("component")
+              .agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row", "number")).alias("first"),
+                   F.count("*").alias("n")).filter("n > 1").select("component", "first"))
+    dropped = (labelled.join(firsts, "component")
+               .filter((F.col("row") != F.col("first.row")) | (F.col("number") != F.col("first.number")))
+               .groupBy(F.col("row").alias("__row")).agg(F.collect_set("number").alias("__dropped")).checkpoint())
+    # Only documents that may lose a line are moved to meet the numbers of those lines.
+    slot = F.pmod("__row", F.lit(1 << FILTER_BITS))
+    marked = (source.withColumn("__row", row)
+              .join(F.broadcast(_bitmap(dropped, "__row")), F.shiftright(slot, 5) == F.col("word"), "left")
+              .withColumn("__hit", F.expr(f"coalesce(shiftright(bits, cast(pmod(__row, {1 << FILTER_BITS}) % 32 as int)) & 1, 0)"))
+              .drop("word", "bits"))
+    whole = marked.filter("__hit = 0").drop("__hit", "__row").withColumn("__dropped", F.lit(None).cast("array<int>"))
+    cut = marked.filter("__hit = 1").drop("__hit").join(dropped, "__row", "left").drop("__row")
+    return _rewrite(whole.union(cut), text)
 
 
 def _rewrite(docs: DataFrame, text: str) -> DataFrame:
-    """Keep the lines numbered in ``__kept`` and the blank ones."""
+    """Leave out the lines numbered in ``__dropped``."""
     names = docs.columns[:-1]
     at = [n.lower() for n in names].index(text.lower())
-    schema = docs.drop("__kept").withColumn("n_lines", F.lit(0)).withColumn("n_kept", F.lit(0)).schema
+    schema = docs.drop("__dropped").withColumn("n_lines", F.lit(0)).withColumn("n_kept", F.lit(0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, at):
                 texts, counts, lefts = [], [], []
-                for value, kept in zip(piece.column(at).to_pylist(), piece.column(len(names)).to_pylist()):
-                    stay, lines = set(kept or ()), (value or "").split("\n")
-                    blank = [not x.strip() for x in lines]
-                    counts.append(len(lines) - sum(blank))
-                    lefts.append(len(stay))
-                    texts.append(None if value is None else
-                                 "\n".join([x for i, x in enumerate(lines) if blank[i] or i in stay]))
+                for value, gone in zip(piece.column(at).to_pylist(), piece.column(len(names)).to_pylist()):
+                    gone, lines = set(gone or ()), (value or "").split("\n")
+                    counts.append(sum(1 for x in lines if x and not x.isspace()))
+                    lefts.append(counts[-1] - len(gone))
+                    texts.append("\n".join([x for i, x in enumerate(lines) if i not in gone]) if gone else value)
                 columns = piece.columns[:-1]
                 columns[at] = pa.array(texts, columns[at].type)
                 yield pa.RecordBatch.from_arrays(

@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from podwatch.llm.components import connected_components
-from podwatch.llm.line_dedup import SHINGLE, band_keys, deduplicate_lines, similarity
+from podwatch.llm.line_dedup import SHINGLE, band_keys, deduplicate_lines, shingle_codes
+from podwatch.llm.line_dedup import similarity as code_similarity
 from podwatch.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
 DOCS = "doc_id long, text string, component_id string, simhash int"
@@ -102,6 +103,12 @@ def test_near_duplicates_of_odd_tables(spark):
         link_fingerprints(spark.createDataFrame([], "simhash long"), 8)
 
 
+def similarity(a, b):
+    x, y = ({s[i:i + SHINGLE] for i in range(max(1, len(s) - SHINGLE + 1))} for s in (a, b))
+    assert code_similarity(shingle_codes(a), shingle_codes(b)) == len(x & y) / len(x | y)
+    return len(x & y) / len(x | y)
+
+
 def test_similar_lines_share_a_bucket():
     rng = random.Random(4)
     pairs, shared = 0, 0
