@@ -240,7 +240,7 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     with_values = points.filter(F.col("value").isNotNull()).select("collection_id").distinct()
     empty = collector.select("collection_id").distinct().join(with_values, "collection_id", "left_anti")
     empty.write.parquet(f"{out}/empty_collections")
-    for row in spark.read.parquet(f"{out}/empty_collections").limit(100).collect():
+    for row in spark.read.parquet(f"{out}/empty_collections").toLocalIterator():
         log.warning("collection %s: every metric is empty; no run written", row["collection_id"])
     f = collect.features_from_points(points)
     rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
@@ -394,21 +394,16 @@ def trained_model(spark: SparkSession, tables_dir: str, params: "train.TrainPara
     return _TRAINED[key]
 
 
-RUN_RESULT = ["algorithm", "scaler", "contamination", "n_estimators", "max_features", "random_state",
-              "feature_count", "train_samples", "test_samples", "train_on_normal_only", "precision",
-              "recall", "f1_score", "roc_auc", "anomaly_samples_detected", "anomaly_samples_actual",
-              "model_version"]
-RUN_RESULT_SCHEMA = ("algorithm string, scaler string, contamination double, n_estimators bigint, "
-                     "max_features double, random_state bigint, feature_count bigint, train_samples bigint, "
-                     "test_samples bigint, train_on_normal_only boolean, precision double, recall double, "
-                     "f1_score double, roc_auc double, anomaly_samples_detected bigint, "
-                     "anomaly_samples_actual bigint, model_version bigint")
+RUN_RESULT = ("run_id string, n_estimators bigint, contamination double, max_features double, train_samples bigint, "
+              "test_samples bigint, precision double, recall double, f1_score double, roc_auc double, "
+              "anomaly_samples_detected bigint, anomaly_samples_actual bigint")
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled runs, save the model, and report held-out metrics (one row)."""
-    _, m, _ = trained_model(spark, tables_dir)
-    return spark.createDataFrame([tuple(m[c] for c in RUN_RESULT)], RUN_RESULT_SCHEMA)
+    _, m, path = trained_model(spark, tables_dir)
+    m = m | {"run_id": path.split("/")[-3]}
+    return spark.createDataFrame([tuple(m[c.split()[0]] for c in RUN_RESULT.split(", "))], RUN_RESULT)
 
 
 def isolation_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,23 +460,26 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         "roc_auc double")
 
 
-# Configurations compared by the sweep: (trees, contamination).
-SWEEP_CONFIGS = [(100, 0.148), (150, 0.08), (250, 0.10), (300, 0.10)]
+# Forest sizes and contaminations compared by the sweep.
+SWEEP_TREES, SWEEP_CONTAMINATIONS = (100, 150, 250, 300), (0.08, 0.1, 0.148)
+SWEEP_RESULT = ("n_estimators bigint, contamination double, max_features double, precision double, recall double, "
+                "f1_score double, roc_auc double, test_samples bigint, anomaly_samples_actual bigint")
 
 
 def sweep_forest_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train one forest per configuration and rank them by F1, then precision."""
-    runs = _runs(spark, tables_dir)
-    work = run_dir(spark, "sweep")
-    split = train.written_split(spark, runs, f"{work}/split")
-    rows = []
-    for i, (trees, cont) in enumerate(SWEEP_CONFIGS, start=1):
-        p = train.TrainParams(contamination=cont, n_estimators=trees)
-        _, m, _ = train.train_and_evaluate(spark, runs, f"{work}/run{i}", p, version=i, split=split)
-        rows.append((i, *[m[c] for c in RUN_RESULT]))
-    df = spark.createDataFrame(rows, "run_id bigint, " + RUN_RESULT_SCHEMA)
-    df = df.withColumn("status", F.lit("FINISHED")).withColumn("experiment", F.lit("sweep"))
-    return evl.rank_runs(df).drop("status")
+    """Held-out metrics of every configuration; the best has the highest F1, then precision, then fewest trees."""
+    found = train.sweep(spark, _runs(spark, tables_dir), run_dir(spark, "sweep"), SWEEP_TREES, SWEEP_CONTAMINATIONS)
+    best = max(found, key=lambda m: (m["f1_score"], m["precision"], -m["n_estimators"]))
+    names = [c.split()[0] for c in SWEEP_RESULT.split(", ")]
+    return spark.createDataFrame([(*[m[c] for c in names], m is best) for m in found], SWEEP_RESULT + ", is_best boolean")
+
+
+def label_runs_by_injections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run rows labelled by whether a stress injection ran on the pod at that time."""
+    runs = _runs(spark, tables_dir).unionByName(read_table(spark, tables_dir, "stress_runs"))
+    rows = feat.select_features(runs, ["source_file", "timestamp", "pod", "label"])
+    judged = evl.with_truth(rows, read_table(spark, tables_dir, "stress_injections"), "timestamp", "y")
+    return judged.select("source_file", "timestamp", "pod", "label", "y", *feat.MODEL_FEATURES)
 
 
 # ---------------------------------------------------------------- detector events

@@ -59,9 +59,9 @@ def with_truth(events: DataFrame, injections: DataFrame, time_col: str = "tick_t
     t = F.unix_micros(F.col(time_col))
     e = events.withColumn("_b", F.floor(t / F.lit(bucket_s * 1_000_000)).cast("long")).withColumn("_t", t)
     cond = ((e["pod"] == spans["pod"]) & (e["_b"] == spans["_b"]) & (spans["s"] <= e["_t"]) & (e["_t"] < spans["e"]))
-    hit = e.join(spans, cond, "left_semi").withColumn(out, F.lit(1))
-    miss = e.join(spans, cond, "left_anti").withColumn(out, F.lit(0))
-    return hit.unionByName(miss).drop("_b", "_t")
+    # Merged intervals are disjoint, so an event meets at most one of them.
+    return e.join(spans, cond, "left").select(*[e[c] for c in events.columns],
+                                              F.when(spans["s"].isNotNull(), 1).otherwise(0).alias(out))
 
 
 def with_prediction(events: DataFrame, flag: str = "is_anomaly", out: str = "predicted") -> DataFrame:
@@ -144,7 +144,7 @@ def roc_curve(df: DataFrame, score: str = "score", actual: str = "actual") -> Da
     pts = cum.select(F.col("score").alias("threshold"), (F.col("cum_neg") / F.lit(float(N))).alias("fpr"),
                      (F.col("cum_pos") / F.lit(float(P))).alias("tpr"))
     start = spark.createDataFrame([(None, 0.0, 0.0)], empty)
-    return start.unionByName(pts)
+    return start.unionByName(pts).orderBy(F.desc_nulls_first("threshold"))
 
 
 def auc(df: DataFrame, group: Sequence[str] = (), score: str = "score", actual: str = "actual") -> DataFrame:

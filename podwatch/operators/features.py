@@ -186,19 +186,20 @@ def latest_per_entity(df: DataFrame, entity: Sequence[str], order: str,
     return top
 
 
-def select_features(df: DataFrame, keep: Sequence[str] = ("source_file", "timestamp", "pod"),
-                    features: Sequence[str] = MODEL_FEATURES, strict: bool = False) -> DataFrame:
-    """Keep ``keep`` columns and the model features in their fixed order.
+def resolve_features(columns: Sequence[str], wanted: Sequence[str] = MODEL_FEATURES, strict: bool = False) -> list[str]:
+    """The wanted features that a table has, in the wanted order.
 
-    A missing feature is skipped with a warning (``strict`` makes it an error,
-    as when scoring with a saved feature list); no feature at all is an error.
+    Absent ones are logged, or an error when ``strict``; so is having none at all.
     """
-    present = [f for f in features if f in df.columns]
-    missing = [f for f in features if f not in df.columns]
-    if missing:
-        if strict:
-            raise ValueError(f"missing model features: {missing}")
-        log.warning("skipping missing features: %s", missing)
-    if not present:
-        raise ValueError("none of the model features is present")
-    return df.select(*[c for c in keep if c in df.columns], *present)
+    absent = sorted(set(wanted).difference(columns), key=list(wanted).index)
+    if absent and (strict or len(absent) == len(wanted)):
+        raise ValueError(f"missing model features: {absent}")
+    if absent:
+        log.warning("model features not in the table, left out: %s", absent)
+    return [name for name in wanted if name not in absent]
+
+
+def select_features(df: DataFrame, keep: Sequence[str] = ("source_file", "timestamp", "pod"),
+                    features: Sequence[str] = MODEL_FEATURES, strict: bool = False) -> DataFrame:
+    """The ``keep`` columns that exist, then the features of ``resolve_features``."""
+    return df.select(*filter(df.columns.__contains__, keep), *resolve_features(df.columns, features, strict))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scalar import severity
+from ..functions.scalar import is_finite, severity
 from ..operators import alerts
 from ..sources.models import Model
 from . import train
@@ -23,9 +23,10 @@ def detection_events(rows: DataFrame, model: Model, threshold: float = 0.58, kee
     Rows whose features are not all finite have no score; they are dropped
     unless ``keep_unscored`` (then they count as misses).
     """
+    if not keep_unscored:  # before scoring, so that the filter does not score the rows a second time
+        for name in model.features:
+            rows = rows.filter(is_finite(name))
     s = train.score(rows, model, strict=True)
-    if not keep_unscored:
-        s = s.filter(F.col("score").isNotNull())
     flag = F.coalesce(F.col("score") > F.lit(model.cutoff), F.lit(False))
     return s.select(*keep, F.bround("score", 4).alias("anomaly_score"), flag.alias("is_anomaly"),
                     severity("score", threshold).alias("severity"), F.col("score").alias("raw_score"))

@@ -11,7 +11,8 @@ the several passes that follow.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ..functions.scalar import is_finite
 from ..operators import evaluation as ev
 from ..operators import forest as fr
 from ..operators import scaling as sc
-from ..operators.features import MODEL_FEATURES, select_features
+from ..operators.features import MODEL_FEATURES, resolve_features, select_features
 from ..operators.ordered import exact_quantiles
 from ..operators.split import stratified_split
 from ..sources.models import Model, save_model
@@ -46,7 +47,7 @@ def truth(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 def finite_rows(runs: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     """Rows whose model features are all finite, with the identity columns and y."""
-    feats = [f for f in features if f in runs.columns]
+    feats = resolve_features(runs.columns, features)
     cond = F.lit(True)
     for f in feats:
         cond = cond & is_finite(f)
@@ -93,9 +94,7 @@ def score_expression(spark: SparkSession, model: Model):
 
 def score(df: DataFrame, model: Model, strict: bool = True) -> DataFrame:
     """Add ``score`` (NULL when a feature is not finite) using the model's own scaler."""
-    missing = [f for f in model.features if f not in df.columns]
-    if missing and strict:
-        raise ValueError(f"missing saved model features: {missing}")
+    resolve_features(df.columns, model.features, strict)
     return df.withColumn("score", score_expression(df.sparkSession, model))
 
 
@@ -115,7 +114,7 @@ def evaluate(scored: DataFrame) -> dict:
 def written_split(spark: SparkSession, runs: DataFrame, path: str, params: TrainParams = TrainParams(),
                   features=MODEL_FEATURES) -> DataFrame:
     """The split rows, written once to ``path`` and read back."""
-    feats = [f for f in features if f in runs.columns]
+    feats = resolve_features(runs.columns, features)
     split_rows(runs, params, feats).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -128,7 +127,7 @@ def train_and_evaluate(spark: SparkSession, runs: DataFrame, work: str, params:
     ``split`` reuses rows already split with the same seed and test size
     (a parameter sweep splits once).
     """
-    feats = [f for f in features if f in runs.columns]
+    feats = resolve_features(runs.columns, features)
     if split is None:
         split = written_split(spark, runs, f"{work}/split", params, feats)
     train = split.filter(~F.col("is_test") & (F.col("y") == 0))
@@ -144,3 +143,29 @@ def train_and_evaluate(spark: SparkSession, runs: DataFrame, work: str, params:
     path = save_model(spark, model, f"{work}/models", version, fit)
     log.info("model v%d saved at %s: %s", version, path, m)
     return model, m, path
+
+
+def sweep(spark: SparkSession, runs: DataFrame, work: str, trees: Sequence[int], contaminations: Sequence[float],
+          params: TrainParams = TrainParams()) -> list[dict]:
+    """Held-out metrics of every pair of forest size and contamination, on one split.
+
+    The contamination only moves the cutoff, so one forest of each size serves all.
+    """
+    feats = resolve_features(runs.columns)
+    split = written_split(spark, runs, f"{work}/split", params, feats)
+    normal, test = split.filter(~F.col("is_test") & (F.col("y") == 0)), split.filter(F.col("is_test"))
+    results = []
+    for size in trees:
+        model, _ = fit_model(normal, replace(params, n_estimators=size), feats)
+        score(normal, model).select("score").write.parquet(f"{work}/trained{size}")
+        score(test, model).select(F.col("y").alias("actual"), "score").write.parquet(f"{work}/tested{size}")
+        cutoffs = exact_quantiles(spark.read.parquet(f"{work}/trained{size}"), "score",
+                                  [1 - c for c in contaminations]).first()
+        tested = spark.read.parquet(f"{work}/tested{size}")
+        area = ev.auc(tested).first()
+        for i, contamination in enumerate(contaminations):
+            flagged = tested.withColumn("predicted", F.when(F.col("score") > float(cutoffs[f"q{i}"]), 1).otherwise(0))
+            results.append(ev.binary_metrics(flagged).first().asDict() | {
+                "n_estimators": size, "contamination": contamination, "max_features": params.max_features,
+                "roc_auc": area["auc"] if area else None})
+    return results

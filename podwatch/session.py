@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="podwatch-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
         spark.conf.set("spark.checkpoint.dir", path)
@@ -68,6 +70,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs below the shared folder."""
     return f"{shared_dir(spark)}/podwatch/{purpose}/{uuid.uuid4().hex[:12]}"

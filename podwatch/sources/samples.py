@@ -57,7 +57,7 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, table: str, rejects_dir: str, checkpoint: str,
-                  lateness: str = "30 minutes", files_per_trigger: int = 1, available_now: bool = True):
+                  lateness: str = "1 hour", files_per_trigger: int = 1, available_now: bool = True):
     """Start the two streams: deduplicated samples into ``table``, rejects into ``rejects_dir``."""
     src = spark.readStream.schema(SAMPLES).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     good = (src.filter(~invalid(src)).withWatermark("ts", lateness).withColumn("skey", series_key())

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import prepare_session
+
 SAMPLES = T.StructType([
     T.StructField("metric", T.StringType()),
     T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
@@ -101,6 +103,7 @@ SCHEMAS = {
     "metric_samples": SAMPLES,
     "range_responses": RESPONSES,
     "labelled_runs": RUNS,
+    "stress_runs": RUNS,
     "score_events": SCORE_EVENTS,
     "stress_injections": INJECTIONS,
     "experiment_runs": EXPERIMENT_RUNS,
@@ -112,8 +115,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``root`` with its declared schema."""
-    reader = spark.read
+    """Read table ``name`` below ``root`` with its declared schema, in a session that keeps time in UTC."""
+    reader = prepare_session(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
