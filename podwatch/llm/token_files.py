@@ -9,8 +9,10 @@ code itself is the list of code lengths by id in the folder ``code``.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ ship_by_value(__name__)
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 18
 CACHED_WORDS = 1 << 19
+CLOSING = ".,;:!?"
 
 
 class WordEncoder:
@@ -43,13 +46,47 @@ class WordEncoder:
         self.tokenizer.no_padding()
         if self._ids(["a b"])[0] != self._ids(["a"])[0] + self._ids(["b"])[0] or self._ids([" "])[0]:
             raise ValueError("the tokenizer must drop white space between words")
+
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(True), bool)
+        if suffix:
+            self.ends_word[[i for t, i in model["vocab"].items() if t.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.parts: list[np.ndarray] = []
+        self.part: dict[str, list[int]] = {}
         self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Closing punctuation is a token run of its own, so it is encoded apart from the word."""
+        cut = []
+        for word in words:
+            core = word.rstrip(CLOSING)
+            if not core[-1:].isalpha():  # the run may begin before its closing part
+                core = word
+            cut.append((core.lower() if core.isascii() else core, word[len(core):]))
+        parts = list({x for pair in cut for x in pair}.difference(self.part))
+        letters = [x for x in parts if x.isalpha()] if self.ends_word.any() else []
+        for start in range(0, len(letters), 256):
+            # Each run of letters ends with one end-of-word token, by which joint ids are told apart.
+            some = letters[start:start + 256]
+            ids = np.array(self._ids([" ".join(some)])[0], np.int32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                flat, cuts = ids.tolist(), [0, *ends.tolist()]
+                self.part.update(zip(some, [flat[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [x for x in parts if x not in self.part]
+        self.part.update(zip(rest, self._ids(rest)))
+        ids = [self.part[a] + self.part[b] for a, b in cut]
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        if len(self.part) > CACHED_WORDS // 4:
+            self.part.clear()
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -64,10 +101,7 @@ class WordEncoder:
             counts.append(len(part))
         new = list(set(words).difference(self.place))
         if new:
-            ids = self._ids(new)
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.int32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
+            self._learn(new)
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
         sizes = self.starts[at + 1] - self.starts[at]
         last = np.cumsum(counts)
@@ -76,8 +110,16 @@ class WordEncoder:
         return np.insert(gathered, ends, end), np.diff(np.append(0, ends)) + 1
 
 
+def id_type(definition: str, end: int) -> str:
+    """The narrowest little-endian type (two or four bytes) that holds every id."""
+    parts = json.loads(definition)
+    top = max([end, *parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
+    return "<u2" if top < 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, definition: str, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (``key``, ``ids``, ``n_tokens``): the ids as little-endian unsigned 32-bit integers with ``end`` behind them."""
+    """Rows (``key``, ``ids``, ``n_tokens``): the ids with ``end`` behind them, as ``id_type`` of the vocabulary."""
+    kind = id_type(definition, end)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def compute(values: list) -> list:
@@ -85,19 +127,19 @@ def tokenize(docs: DataFrame, definition: str, end: int, key: str = "doc_id", te
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["definition"])
         ids, counts = state["encoder"].encode_all(values, end)
-        raw, cuts = ids.astype("<u4").tobytes(), np.append(0, np.cumsum(counts) * 4).tolist()
+        raw, cuts = ids.astype(kind).tobytes(), np.append(0, np.cumsum(counts) * int(kind[-1])).tolist()
         return [[raw[a:b] for a, b in zip(cuts, cuts[1:])], counts]
 
     return add_columns(docs, text, "ids binary, n_tokens long", compute, keep=[key])
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs in the whole corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for piece in pieces(batch, 0):
-                found = np.bincount(np.frombuffer(b"".join(piece.column(0).to_pylist()), "<u4"))
+                found = np.bincount(np.frombuffer(b"".join(piece.column(0).to_pylist()), kind))
                 total = np.pad(total, (0, max(0, len(found) - len(total))))
                 total[:len(found)] += found
         ids = np.flatnonzero(total)
@@ -191,14 +233,14 @@ def unpack(data: bytes, offsets: np.ndarray, count: int, table: tuple[int, np.nd
     return out.T.ravel()[:count]
 
 
-def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write rows of ``tokenize`` as token files in ascending order of ``key`` (nulls first).
+def write_token_files(tokens: DataFrame, path: str, kind: str, key: str = "doc_id") -> None:
+    """Write rows of ``tokenize``, with ids of type ``kind``, as token files in ascending order of ``key`` (nulls first).
 
     The counts of all ids give the code. Rows are dealt to files by ranges of the
     key; only one number for each file passes through the driver.
     """
     spark = tokens.sparkSession
-    counts = count_ids(tokens).toPandas().sort_values("id")  # one row for each id of the vocabulary at most
+    counts = count_ids(tokens, kind).toPandas().sort_values("id")  # one row for each id of the vocabulary at most
     ids, sizes = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
     lengths[ids] = code_lengths(sizes, max(16, int(np.ceil(np.log2(max(2, len(ids))))) + 1))
@@ -211,8 +253,8 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None
         names = ["file", "block", "keys", "counts", "size", "offsets", "data"]
         number = 0
         for batch in batches:
-            for piece in pieces(batch, 1, BLOCK_IDS * 4):
-                ids = np.frombuffer(b"".join(piece.column(1).to_pylist()), "<u4")
+            for piece in pieces(batch, 1, BLOCK_IDS * int(kind[-1])):
+                ids = np.frombuffer(b"".join(piece.column(1).to_pylist()), kind)
                 data, offsets = pack(ids, codes, lengths)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(3).slice(0, 1), pa.array([number], pa.int32()), _one_list(piece.column(0)),
@@ -220,10 +262,10 @@ def write_token_files(tokens: DataFrame, path: str, key: str = "doc_id") -> None
                      pa.array([data], pa.binary())], names=names)
                 number += 1
 
-    kind = tokens.schema[key].dataType.simpleString()
+    key_type = tokens.schema[key].dataType.simpleString()
     ranged = (tokens.select(key, "ids", "n_tokens").repartitionByRange(key).sortWithinPartitions(key, "ids")
               .withColumn("file", F.spark_partition_id()))
-    ranged.mapInArrow(run, f"file int, block int, keys array<{kind}>, counts array<long>, size long, "
+    ranged.mapInArrow(run, f"file int, block int, keys array<{key_type}>, counts array<long>, size long, "
                            "offsets array<long>, data binary").write.parquet(f"{path}/blocks")
 
 
@@ -272,5 +314,5 @@ def store_corpus(docs: DataFrame, definition: str, end: int, path: str, key: str
     """
     shared_dir(docs.sparkSession)
     # The ids are read three times: for their counts, for the ranges of keys and for the files.
-    write_token_files(tokenize(docs, definition, end, key, text).checkpoint(), path, key)
+    write_token_files(tokenize(docs, definition, end, key, text).checkpoint(), path, id_type(definition, end), key)
     return read_token_files(docs.sparkSession, path, key)
