@@ -9,7 +9,8 @@ equal lines, the occurrence with the smallest (key, line number) stays.
 A bucket of m lines is not expanded into its m * m pairs. Its members are first
 compared with its smallest line. Jaccard distance obeys the triangle inequality,
 so a further pair can only be similar when both lie about as far from that line;
-of those pairs only the ones whose lines are not joined yet are compared.
+of those pairs only the ones whose lines are not joined yet are compared, block by
+block within a task.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SIMILARITY = 0.8
 SHINGLE = 8      # characters
 BANDS, ROWS = 12, 4  # finds 99.8 % of the pairs with similarity 0.8, and more of closer ones
 FILTER_BITS = 25
+BLOCK_LINES = 1000
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(1 << 20, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 MIXERS = _draw.integers(1 << 40, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -185,6 +187,41 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long, similarity double"))
 
 
+def _links_between(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between similar lines of a bucket that lie in different components.
+
+    Large buckets are cut into blocks of ``BLOCK_LINES``; each pair of blocks is
+    compared on its own, so a task holds two blocks at most and only links leave it.
+    """
+    bucket = Window.partitionBy("bucket")
+    placed = (members.withColumn("block", F.floor((F.row_number().over(bucket.orderBy("line")) - 1) / BLOCK_LINES))
+              .withColumn("last", F.max("block").over(bucket))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+              .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                      "block", "line", "near", "component"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        line, near, component, block = (group[c].to_numpy() for c in ("line", "near", "component", "block"))
+        codes = [shingle_codes(t) for t in group["text"].to_pylist()]
+        size, component = np.array([len(c) for c in codes]), component.copy()
+        within = block.min() == block.max()
+        found = []
+        for k in range(len(line) - 1):
+            rest = slice(k + 1, None)
+            # Neither distances from the pivot nor sizes of similar lines are far apart.
+            near_enough = (np.abs(near[rest] - near[k]) <= 1 - SIMILARITY + 1e-9) & (
+                np.minimum(size[rest], size[k]) >= SIMILARITY * np.maximum(size[rest], size[k]))
+            for m in (np.flatnonzero(near_enough & (component[rest] != component[k])) + k + 1).tolist():
+                if (component[m] != component[k] and (within or block[m] != block[k])
+                        and similarity(codes[k], codes[m]) >= SIMILARITY):
+                    found.append((line[k], line[m]))
+                    component[component == component[m]] = component[k]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return placed.join(texts, "line").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every line that equals or resembles one that stays.
 
@@ -214,12 +251,9 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     members = (met.distinct().join(close.toDF("line", "pivot", "near"), ["line", "pivot"])
                .join(groups.toDF("line", "component"), "line", "left")
                .select("bucket", "line", "near", F.coalesce("component", "line").alias("component")))
-    x, y = members.alias("x"), members.alias("y")
-    apart = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.line") < F.col("y.line"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - SIMILARITY + 1e-9))
-    more = _verified(apart.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct(), texts) \
-        .filter(F.col("similarity") >= SIMILARITY).select("a", "b")
+    members = (members.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
+               .filter("low < high").select("bucket", "line", "near", "component"))
+    more = _links_between(members, texts)
     groups = connected_components(groups.toDF("a", "b").union(more), "a", "b")
 
     labelled = (lines.select("row", "key", "number", "line").join(groups.toDF("line", "component"), "line", "left")
