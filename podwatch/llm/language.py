@@ -182,12 +182,12 @@ def identify_language(docs: DataFrame, references: dict[str, str], text: str = "
     shared = docs.sparkSession.sparkContext.broadcast({"references": {k: references[k] for k in names}})
 
     def compute(values: list) -> list:
+        if not names:
+            return [[UNDETERMINED] * len(values), [0.0] * len(values), [None] * len(values)]
         state = shared.value
         if "parser" not in state:
             state["parser"] = build_parser(state["references"])
         costs, letters = phrase_costs(values, state["parser"])
-        if not names:
-            return [[UNDETERMINED] * len(values), [0.0] * len(values), [None] * len(values)]
         ranked = np.sort(costs, 1)
         best = ranked[:, 0]
         score = 1 - best / np.maximum(ranked[:, 1], 1e-9) if len(names) > 1 else np.ones(len(values))
