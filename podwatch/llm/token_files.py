@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.part: dict[str, list[int]] = {}
+        self.part: dict[str, bytes] = {}  # ids as int32
         self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
@@ -75,14 +75,14 @@ class WordEncoder:
             ids = np.array(self._ids([" ".join(some)])[0], np.int32)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some) and ends[-1] == len(ids):
-                flat, cuts = ids.tolist(), [0, *ends.tolist()]
+                flat, cuts = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
                 self.part.update(zip(some, [flat[a:b] for a, b in zip(cuts, cuts[1:])]))
         rest = [x for x in parts if x not in self.part]
-        self.part.update(zip(rest, self._ids(rest)))
+        self.part.update(zip(rest, [array("i", x).tobytes() for x in self._ids(rest)]))
         ids = [self.part[a] + self.part[b] for a, b in cut]
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.flat.itemsize
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(ids), np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         if len(self.part) > CACHED_WORDS // 4:
             self.part.clear()
