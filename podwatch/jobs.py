@@ -140,7 +140,8 @@ def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "decode")
     both = resp.decode_range_with_rejects(_responses(spark, tables_dir))
     both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
-    return (spark.read.parquet(out).filter(~F.col("rejected").cast("boolean"))
+    schema = both.schema.add("rejected", "boolean")  # given, as nothing may have been written
+    return (spark.read.schema(schema).parquet(out).filter(~F.col("rejected"))
             .select("response_id", "collection_id", "query_name", "pod", "timestamp", "value"))
 
 
@@ -231,7 +232,7 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     # Bodies are parsed once: points and rejects are written together and read back.
     both = resp.decode_range_with_rejects(collector)
     both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{out}/decoded")
-    decoded = spark.read.parquet(f"{out}/decoded").withColumn("rejected", F.col("rejected").cast("boolean"))
+    decoded = spark.read.schema(both.schema.add("rejected", "boolean")).parquet(f"{out}/decoded")
     decoded.filter(F.col("rejected")).select("response_id", "collection_id", "query_name", "reason") \
         .write.parquet(f"{out}/rejects")
     points = decoded.filter(~F.col("rejected")).drop("rejected", "reason")
@@ -245,7 +246,7 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     f = collect.features_from_points(points)
     rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
     collect.write_run(rows, f"{out}/runs", run_col="collection_id")
-    back = spark.read.parquet(f"{out}/runs")
+    back = spark.read.schema(rows.schema).parquet(f"{out}/runs")
     return back.select("collection_id", "timestamp", "pod", *collect.FEATURE_COLUMNS, "label", "collected_at")
 
 

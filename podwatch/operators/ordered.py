@@ -9,10 +9,14 @@ partition. No task ever holds more than one range of one group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def with_range_bucket(df: DataFrame, key: str, buckets: int, out: str = "_bucket",
                       accuracy: int = 10000) -> DataFrame:
@@ -36,6 +40,13 @@ def with_range_bucket(df: DataFrame, key: str, buckets: int, out: str = "_bucket
     return b.transform(tmp).drop("_key_d")
 
 
+def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols``; a NULL key is a group like any other."""
+    other = right.withColumnsRenamed({c: f"_other_{c}" for c in cols})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in cols])
+    return left.join(other, same).drop(*[f"_other_{c}" for c in cols])
+
+
 def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str] = (),
                descending: bool = False, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the group whose key is <= (or >=) this one.
@@ -47,15 +58,15 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     n = df.count()
     if n == 0:
         return df.select(*df.columns, *[F.lit(0).cast("long").alias(f"cum_{c}") for c in cols])
-    buckets = max(1, min(10000, -(-n // rows_per_bucket)))
-    b = with_range_bucket(df, key, buckets)
+    buckets = -(-n // rows_per_bucket)
+    b = with_range_bucket(df, key, buckets, accuracy=max(10000, 4 * buckets))
     if descending:
         b = b.withColumn("_bucket", -F.col("_bucket"))
     sums = b.groupBy(*group, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
     wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*group, "_bucket",
                           *[F.coalesce(F.sum(f"_tot_{c}").over(wb), F.lit(0)).alias(f"_off_{c}") for c in cols])
-    joined = b.join(offsets, on=[*group, "_bucket"], how="inner")
+    joined = _join_groups(b, offsets, [*group, "_bucket"])
     order = F.col(key).desc() if descending else F.col(key).asc()
     wr = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.select(*df.columns, *[(F.sum(c).over(wr) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
@@ -63,36 +74,28 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
 
 
 def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
-                    prefix: str = "q", buffer_limit: int = 1_000_000,
-                    rows_per_bucket: int = 1_000_000) -> DataFrame:
+                    prefix: str = "q", rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.
 
     Equal values are first collapsed with their multiplicity (map-side
-    partial aggregation keeps heavy ties cheap), running counts over the
+    partial aggregation keeps heavy ties cheap) and written once for the
+    passes that follow. Running counts over the
     distinct values come from :func:`cumulative`, and the order statistics
     at the needed ranks are picked in one aggregation per group. No task holds
     more than one key range of one group, unlike a buffering percentile.
-    When the distinct (group, value) pairs number at most ``buffer_limit``,
-    a weighted exact percentile over them is used instead (same result).
     Returns ``group..., n, <prefix>0, <prefix>1, ...``; NULL values are skipped.
     """
     group = list(group)
     whole = not group
+    shared_dir(long.sparkSession)
     if whole:
         long, group = long.withColumn("_g", F.lit(0)), ["_g"]
     vc = (long.filter(F.col(value).isNotNull()).groupBy(*group, value)
-          .agg(F.count(F.lit(1)).alias("_m")))
+          .agg(F.count(F.lit(1)).alias("_m")).checkpoint())
     keep = [] if whole else group
-    distinct = vc.count()
-    if distinct <= buffer_limit:
-        # Few distinct values (checked above): a weighted exact percentile per
-        # group buffers at most ``buffer_limit`` (value, count) pairs in total.
-        agg = vc.groupBy(*group).agg(F.sum("_m").alias("n"),
-                                     F.percentile(value, [float(p) for p in probs], F.col("_m")).alias("_q"))
-        return agg.select(*keep, "n", *[F.col("_q")[k].alias(f"{prefix}{k}") for k in range(len(probs))])
     cum = cumulative(vc, value, ["_m"], group=group, rows_per_bucket=rows_per_bucket)
     sizes = vc.groupBy(*group).agg(F.sum("_m").alias("_n"))
-    j = cum.join(sizes, group, "inner")
+    j = _join_groups(cum, sizes, group)
     picks = []
     for k, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)

@@ -76,11 +76,13 @@ def label_rows(features: DataFrame, label: str | None = "normal", label_col: str
 
 
 def write_run(rows: DataFrame, path: str, fmt: str = "parquet", run_col: str | None = None) -> None:
-    """Append labelled rows to a run table partitioned by label (and run, if given).
+    """Append labelled rows to a run table partitioned by label (and run, if given: one file each).
 
     CSV output carries a header so runs can be read back by column name.
     """
     parts = ["label"] + ([run_col] if run_col else [])
+    if run_col:
+        rows = rows.repartition(*parts)
     w = rows.write.mode("append").partitionBy(*parts)
     if fmt == "csv":
         # Microsecond timestamps with their offset, so a run reads back exactly.

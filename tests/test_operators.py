@@ -259,16 +259,16 @@ def test_breach_alert_holds_before_firing(spark):
     assert [r["state"] for r in out] == ["inactive", "pending", "pending", "firing", "inactive", "pending"]
 
 
-@pytest.mark.parametrize("limit,per_bucket", [(0, 1_000_000), (0, 5), (1_000_000, 5)])
-def test_exact_quantiles_both_paths(spark, limit, per_bucket):
+@pytest.mark.parametrize("per_bucket", [1_000_000, 5])
+def test_exact_quantiles_for_one_and_many_ranges(spark, per_bucket):
     from podwatch.operators.ordered import exact_quantiles
     import numpy as np
     vals = [float(v) for v in np.random.default_rng(1).integers(0, 50, 500)] + [0.0] * 300
-    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(vals)], "g int, v double")
-    q = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.97], ["g"], buffer_limit=limit,
-                                                           rows_per_bucket=per_bucket).collect()}
-    for g in (0, 1):
-        ref = np.quantile([v for i, v in enumerate(vals) if i % 2 == g], [0.1, 0.5, 0.97])
+    groups = (None, 1)  # a NULL group counts like any other
+    df = spark.createDataFrame([(groups[i % 2], v) for i, v in enumerate(vals)], "g int, v double")
+    q = {r["g"]: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.97], ["g"], rows_per_bucket=per_bucket).collect()}
+    for k, g in enumerate(groups):
+        ref = np.quantile([v for i, v in enumerate(vals) if i % 2 == k], [0.1, 0.5, 0.97])
         assert [q[g]["q0"], q[g]["q1"], q[g]["q2"]] == pytest.approx(list(ref))
 
 
