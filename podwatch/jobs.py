@@ -22,6 +22,7 @@ from .operators import alerts
 from .operators import evaluation as evl
 from .operators import forest
 from .operators import profile as prof
+from .operators import reports
 from .operators import scaling
 from .operators import slo
 from .functions.labels import label
@@ -338,7 +339,7 @@ def approx_describe_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson correlation of every pair of the 20 numeric run columns."""
+    """Pearson correlation of every pair of the numeric run columns."""
     return prof.correlation_matrix(_runs(spark, tables_dir), DOUBLE_COLUMNS)
 
 
@@ -749,6 +750,55 @@ def cpu_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.col("abs_gap").desc_nulls_last(), "cluster", "pod"))
 
 
+# ---------------------------------------------------------------- reports
+def memory_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pods ranked by the upward trend of their working-set memory, to find leaks."""
+    return reports.memory_trend(pod_memory(spark, tables_dir), "memory_working_set_bytes", SPAN_START)
+
+
+def injection_detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the live detector took to flag and to confirm each stress injection, if it did."""
+    return reports.detection_delay(read_table(spark, tables_dir, "stress_injections"), consecutive_filter(spark, tables_dir))
+
+
+def _service_samples(spark, tables_dir):
+    return read_table(spark, tables_dir, "service_samples")
+
+
+def anomaly_budget_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly episodes of pods with the error budget their cluster had left meanwhile."""
+    samples = _samples(spark, tables_dir).unionByName(_service_samples(spark, tables_dir))
+    sli = slo.availability_sli(samples, GRID_5M, NAMESPACE, LOOKBACK_S)
+    return reports.episode_impact(consecutive_filter(spark, tables_dir), sli, REQUIRED_HITS)
+
+
+def http_slo_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTTP availability and 95th percentile latency per cluster every 5 minutes, against their objectives."""
+    s = ser.select_series(_service_samples(spark, tables_dir), ["http_requests_total", "http_request_duration_seconds_bucket"],
+                          {"namespace": NAMESPACE})
+    return reports.http_objectives(ser.counter_rate(s, GRID_5M, RATE_RANGE_S))
+
+
+INJECTION_RESULT = ("truth string, test_samples bigint, positives bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+                    "precision double, recall double, f1_score double, roc_auc double")
+
+
+def evaluate_against_injections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trained model on its held-out rows, judged by the runs' labels and by the injections that ran."""
+    model, _, path = trained_model(spark, tables_dir)
+    test = spark.read.parquet(path.rsplit("/models/", 1)[0] + "/split").filter("is_test")
+    judged = evl.with_truth(test, read_table(spark, tables_dir, "stress_injections"), "timestamp", "injection")
+    out = run_dir(spark, "judged")
+    train.predict(train.score(judged, model), model).select("y", "injection", "score", "predicted").write.parquet(out)
+    found = []
+    for name, column in (("run", "y"), ("injection", "injection")):
+        rows = spark.read.parquet(out).withColumn("actual", F.col(column))
+        m, area = evl.binary_metrics(rows).first(), evl.auc(rows).first()
+        found.append((name, m["test_samples"], m["anomaly_samples_actual"], m["tp"], m["fp"], m["fn"], m["tn"],
+                      m["precision"], m["recall"], m["f1_score"], area["auc"] if area else None))
+    return spark.createDataFrame(found, INJECTION_RESULT)
+
+
 # ---------------------------------------------------------------- ingestion
 def ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and deduplicate raw samples into a table partitioned by metric and date.

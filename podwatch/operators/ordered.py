@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -73,6 +73,21 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     return out
 
 
+def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... over the whole table in the given order.
+
+    Rows are dealt to tasks by ranges of the order and written once; each range is
+    numbered on its own, behind the sizes of the ranges before it.
+    """
+    shared_dir(df.sparkSession)
+    placed = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
+    return placed.join(offsets, "_range").select(*df.columns, place.cast("int").alias(out))
+
+
 def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
                     prefix: str = "q", rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.

@@ -101,6 +101,7 @@ EXPERIMENT_RUNS = T.StructType([
 
 SCHEMAS = {
     "metric_samples": SAMPLES,
+    "service_samples": SAMPLES,
     "range_responses": RESPONSES,
     "labelled_runs": RUNS,
     "stress_runs": RUNS,

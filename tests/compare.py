@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["metric_samples", "range_responses", "labelled_runs", "score_events", "stress_injections",
-          "experiment_runs"]
+          "experiment_runs", "service_samples"]
 
 
 def duck(tables_dir: str, sql: str):
