@@ -17,7 +17,8 @@ from .sharding import shuffle_into_shards
 from .simhash import near_duplicates
 from .token_files import store_corpus
 from .top_scores import exact_top_k
-from .url_filter import judge_urls, labelled_urls, train
+from .url_filter import judge_urls, train
+from .url_table import labelled_urls
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
@@ -62,11 +63,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on the URL of every page, by rule or by a classifier trained on URLs that the rules decide."""
+    """Verdict on the URL of every page, by rule or by a classifier trained on a table of labelled URLs."""
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
-    table = labelled_urls(pages, URL_RULES).collect()
-    weights = train([r["url"] for r in table], [r["blocked"] for r in table])
-    return judge_urls(pages, URL_RULES, weights).drop("url")
+    return judge_urls(pages, URL_RULES, train(*labelled_urls())).drop("url")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

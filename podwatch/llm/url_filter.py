@@ -1,7 +1,7 @@
 """Allow or block URLs: host and path rules first, a trained classifier for the rest.
 
 The classifier is a logistic regression on hashed character n-grams of host and
-path. It learns from a small table of labelled URLs.
+path. It learns from the labelled URLs of ``url_table``, not from the rules.
 """
 
 from __future__ import annotations
@@ -83,22 +83,6 @@ def train(urls: list[str], blocked: list[bool], rounds: int = 300, rate: float =
     return weights
 
 
-def labelled_urls(urls: DataFrame, rules: dict[str, str], url: str = "url", examples: int = 4000) -> DataFrame:
-    """Training table (``url`` as ``host path``, ``blocked``) of at most ``examples`` URLs that the rules decide.
-
-    It is a bounded sample: of the different URLs of each verdict, those with the
-    smallest hashes.
-    """
-    host, path = host_of(F.col(url)), path_of(F.col(url))
-    rows = (urls.select(F.concat_ws(" ", host, path).alias("url"), match_rule(host, path, rules).alias("rule"))
-            .filter(F.col("rule").isNotNull()).distinct())
-    blocked = F.col("rule").isin([r for r, v in rules.items() if v == BLOCK])
-    rows = rows.select("url", blocked.alias("blocked"))
-    halves = [rows.filter(F.col("blocked") == b).orderBy(F.xxhash64("url"), "url").limit(examples // 2)
-              for b in (True, False)]
-    return halves[0].union(halves[1])
-
-
 def judge_urls(pages: DataFrame, rules: dict[str, str], weights: np.ndarray, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to every row.
 

@@ -14,10 +14,12 @@ from podwatch.llm.byte_bpe import encode_text
 from podwatch.llm.decontaminate import find_leaks
 from podwatch.llm.html_text import extract_text, main_text
 from podwatch.llm.language import identify_language, reference_texts, suffix_automaton
+from podwatch.llm.queries import url_verdicts
 from podwatch.llm.sharding import count_matrix, shuffle_into_shards
 from podwatch.llm.token_files import canonical_codes, code_lengths, store_corpus
 from podwatch.llm.top_scores import exact_top_k
-from podwatch.llm.url_filter import host_of, judge_urls, labelled_urls, match_rule, path_of, train
+from podwatch.llm.url_filter import host_of, judge_urls, match_rule, path_of, train
+from podwatch.llm.url_table import BAD_HOSTS, GOOD_HOSTS
 
 ODD = ["", None, "  a\n\n b\t ", "x<|endoftext|>y", "don't I'LL 12345 ½ Σ.", "日本語 🙂🙂 e\u0301", "\x00\x1c\x85", "ab " * 30000]
 
@@ -87,16 +89,29 @@ def test_urls(spark):
     table = spark.createDataFrame(urls, "url string, host string, path string, rule string")
     got = table.select(host_of(F.col("url")), path_of(F.col("url")), match_rule(F.col("host"), F.col("path"), rules)).collect()
     assert [tuple(r) for r in got] == [u[1:] for u in urls]
-    many = spark.range(3000).select(F.concat(F.lit("http://h"), F.col("id") % 50, F.lit(".com/"), F.when(
-        F.col("id") % 2 == 0, "de/").otherwise("fr/"), "id").alias("url"))
-    rows = labelled_urls(many, rules).collect()
-    weights = train([r["url"] for r in rows], [r["blocked"] for r in rows])
+    weights = train([f"h{i % 50}.com /{('de', 'fr')[i % 2]}/{i}" for i in range(3000)], [i % 2 == 0 for i in range(3000)])
     fresh = spark.createDataFrame([(f"http://h.net/{p}/{i}", p) for i in range(50) for p in ("de", "fr")], "url string, p string")
     judged = judge_urls(fresh, rules, weights)
     assert judged.filter((F.col("verdict") == "block") != (F.col("p") == "de")).count() == 0
     assert judge_urls(table, {}, train([], [])).count() == len(urls)
 
 
+def test_urls_without_a_rule_are_judged_by_what_they_name(spark, scratch):
+    # Made-up hosts, none of which the classifier has learned from.
+    good = """market-garden steel-works north-valley-news tea-and-cake school-library hill-walking old-maps quiet-rivers
+        stadtmuseum wanderfreunde lokalzeitung marche-aux-fleurs journal-regional cocina-facil museo-naval rehenth""".split()
+    bad = """grand-casino-club vegas-poker-room free-porn-clips sexy-cams-live cheap-viagra-pills top-sports-bets hot-xxx-movies
+        casino-gratis adult-sex-shop online-pills-store""".split()
+    assert not set(good + bad) & set(GOOD_HOSTS + BAD_HOSTS)
+    urls = [(name in bad, f"https://{name}.{end}{i * 37}") for i, name in enumerate(good + bad)
+            for end in ("com/en/", "com/es/", "net/de/", "net/fr/", "example.net/en/", "example.com/en/")]
+    spark.createDataFrame([(i, u) for i, (_, u) in enumerate(urls)], "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    got = {r["page_id"]: r for r in url_verdicts(spark, scratch).collect()}
+    assert all(r["rule"] is None for r in got.values())
+    wrong = [u for i, (label, u) in enumerate(urls) if (got[i]["verdict"] == "block") != label]
+    assert len(wrong) <= len(urls) // 20, wrong
+
+
 def test_leaks(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
