@@ -2,10 +2,10 @@
 
 Every element of a page has a density: its characters per tag, raised where few
 of them are link text. An element's density sum adds up its children; the
-element with the largest sum holds the article, or lies in the ``article`` or
-``main`` element that does. Without such an element, other parts of the page
-belong to the text when they have dense children and are themselves at least as
-dense as the sparsest element on the path from the first part to the body.
+element with the largest sum holds the article; an ``article`` or ``main`` element
+around it is taken whole. Other parts of the page belong to the text when they
+have dense children and are themselves at least as dense as the sparsest element
+on the path from the first part to the body, or are articles that are not mostly links.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ RAW = frozenset("script style textarea title iframe noscript xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s "
                    "samp small span strike strong sub sup time tt u var img wbr".split())
+# Elements that stand for the article.
+ANCHORS = frozenset(("article", "main", "h1"))
 # An element is closed by the start of another one of its set, within the given container.
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -44,11 +46,12 @@ ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(class|id|role|hidden)(?:\s*=\s*("[^"]*"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total", "anchor")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool):
         self.tag, self.parent, self.skip = tag, parent, skip
         self.children: list[Node | str] = []
+        self.anchor = tag in ANCHORS
 
 
 def parse(page: str) -> Node:
@@ -220,17 +223,16 @@ def main_text(page: str | None) -> str:
     path = [best]
     while path[-1] is not root and path[-1].parent is not None:
         path.append(path[-1].parent)
-    chosen = next((n for tag in ("article", "main") for n in path if n.tag == tag), None)
-    if chosen:
-        return "\n\n".join(blocks(chosen))
-    threshold = min(n.density for n in path)
-    parts = {id(best)} | {id(c) for above in path[1:] for c in above.children if isinstance(c, Node) and not c.skip
-                          and c.total and c.density >= threshold and c not in path}
+    # An article is taken whole, with the ones nested in it.
+    whole = [i for tag in ("main", "article") for i, n in enumerate(path) if n.tag == tag]
+    path = path[whole[-1] if whole else 0:]
+    threshold, above = min(n.density for n in path), {id(n) for n in path[1:]}
     texts = []
     stack: list[Node] = [path[-1]]
     while stack:
         node = stack.pop()
-        if id(node) in parts:
+        if node is path[0] or id(node) not in above and node.total and (
+                node.density >= threshold or node.tag == "article" and node.anchor and 2 * node.link_chars < node.chars):
             texts += blocks(node)
         else:
             stack.extend(c for c in reversed(node.children) if isinstance(c, Node) and not c.skip)

@@ -77,6 +77,19 @@ def test_main_text():
     assert main_text(f"<body><div>{links}</div><div>{body}</div></body>").startswith("Paragraph 0")
 
 
+def paragraphs(name, n):
+    return "".join(f"<p>{name} {i} tells of the harbour, the boats and the weather.</p>" for i in range(n))
+
+
+def test_text_in_several_articles():
+    teaser = "<article><h3><a href=/x>Another story to read next</a></h3></article>"
+    apart = f"<body><h1>Day</h1><article>{paragraphs('One', 6)}</article><div><article>{paragraphs('Two', 1)}</article></div>{teaser}</body>"
+    text = main_text(apart)
+    assert "One 0" in text and "One 5" in text and "Two 0" in text and "Another story" not in text
+    nested = f"<body><article>{paragraphs('Outer', 2)}<article>{paragraphs('Inner', 6)}</article>{paragraphs('End', 1)}</article></body>"
+    assert [b.split()[0] for b in main_text(nested).split("\n\n")] == ["Outer"] * 2 + ["Inner"] * 6 + ["End"]
+
+
 def test_page_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert {tuple(r) for r in extract_text(pages, keep=["page_id"]).collect()} == {(1, "é", 1), (2, "", 0)}
