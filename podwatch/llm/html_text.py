@@ -22,7 +22,7 @@ from .batches import add_columns
 ship_by_value(__name__)
 
 # Elements that never hold article text.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object "
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object "
                     "svg canvas dialog menu".split())
 # Elements whose content is plain characters up to their end tag.
 RAW = frozenset("script style textarea title iframe noscript xmp".split())
@@ -39,6 +39,11 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": (
 MARKED = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|newsletter|"
                     r"popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|respond|repl(?:y|ies)|"
                     r"share|social|related)(?:$|[\s_-])", re.I)
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|repl(?:y|ies))(?:$|[\s_-])", re.I)
+# A form or marked element may wrap the whole page. It is kept when it holds an anchor or more than this share of the
+# text outside links on a page without an article element. Reader comments, often longer than the article, must be nearly all there is.
+MOST, NEARLY_ALL = 0.5, 0.9
+NEVER = math.inf
 HIDDEN_ROLE = re.compile(r"navigation|banner|contentinfo|complementary|search|alert|dialog", re.I)
 NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
 TAG_END = re.compile(r"""[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+>""")
@@ -46,17 +51,18 @@ ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(class|id|role|hidden)(?:\s*=\s*("[^"]*"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total", "anchor")
+    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total", "anchor",
+                 "limit")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Node | None, limit: float):
+        self.tag, self.parent, self.limit, self.skip = tag, parent, limit, limit == NEVER
         self.children: list[Node | str] = []
         self.anchor = tag in ANCHORS
 
 
 def parse(page: str) -> Node:
     """Element tree of a page. Unclosed and misplaced tags are mended; stray ``<`` is text."""
-    root = node = Node("#page", None, False)
+    root = node = Node("#page", None, 0)
     at, size, quoted = 0, len(page), True
     opened: dict[str, int] = {}
 
@@ -111,7 +117,9 @@ def parse(page: str) -> Node:
         if tag in CLOSED_BY:
             for _ in range(2):
                 close(*CLOSED_BY[tag])
-        child = Node(tag, node, _skipped(tag, attributes, node))
+        child = Node(tag, node, _limit(tag, attributes, node))
+        if tag == "article" and MARKED.search(attributes.replace('"', " ")):
+            child.anchor = False  # a reader's comment or an advert
         node.children.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
@@ -121,23 +129,47 @@ def parse(page: str) -> Node:
         elif tag not in VOID:
             node = child
             opened[tag] = opened.get(tag, 0) + 1
+    _settle(root)
     return root
 
 
-def _skipped(tag: str, attributes: str, parent: Node) -> bool:
+def _limit(tag: str, attributes: str, parent: Node) -> float:
+    """Share of the page's text that an element without an anchor must exceed to be kept."""
     if tag in SKIPPED:
-        return True
+        return NEVER
     if tag == "header":  # the heading of an article is text, the header of a page is not
         up: Node | None = parent
         while up is not None and up.tag not in ("article", "main"):
             up = up.parent
-        return up is None
+        return NEVER if up is None else 0
+    limit = MOST if tag == "form" else 0
     if attributes and tag not in ("html", "body", "article", "main"):
         for key, value in ATTRIBUTE.findall(attributes):
             key, value = key.lower(), value.strip("\"'")
-            if key == "hidden" or key == "role" and HIDDEN_ROLE.search(value) or key != "role" and MARKED.search(value):
-                return True
-    return False
+            if key == "hidden" or key == "role" and HIDDEN_ROLE.search(value):
+                return NEVER
+            if key != "role" and MARKED.search(value):
+                limit = max(limit, NEARLY_ALL if READERS.search(value) else MOST)
+    return limit
+
+
+def _settle(root: Node) -> None:
+    """Skip the forms and marked elements that do not hold the article."""
+    order = [root]
+    for node in order:  # grows while it is read
+        order.extend(c for c in node.children if isinstance(c, Node) and not c.skip)
+    if not any(n.limit for n in order):
+        return
+    held: dict[int, bool] = {}
+    for node in reversed(order):
+        inner = [c for c in node.children if isinstance(c, Node) and not c.skip]
+        held[id(node)] = node.anchor or any(held[id(c)] for c in inner)
+        node.chars = 0 if node.tag == "a" else sum(c.chars for c in inner) + sum(
+            len(c.strip()) for c in node.children if isinstance(c, str))
+    # Beside an article, however short, a long advert is still an advert.
+    marked = any(n.anchor and n.tag != "h1" and n.chars for n in order)
+    for node in order:
+        node.skip = node.skip or bool(node.limit) and not held[id(node)] and (marked or node.chars <= node.limit * root.chars)
 
 
 def measure(root: Node) -> list[Node]:

@@ -90,6 +90,20 @@ def test_text_in_several_articles():
     assert [b.split()[0] for b in main_text(nested).split("\n\n")] == ["Outer"] * 2 + ["Inner"] * 6 + ["End"]
 
 
+@pytest.mark.parametrize("wrapper", ["form action=/ id=aspnetForm", "div class=has-sidebar", "div class='no-sidebar wide'",
+                                     "div class=content-sidebar-wrap"])
+def test_wrappers_of_the_whole_page_keep_its_text(wrapper):
+    end = wrapper.split()[0]
+    rest = "<form><input>Send us mail</form><div class=sidebar><p>Most read today</p></div><div class=comments><p>Nice!</p></div>"
+    for text in (f"<article>{paragraphs('One', 4)}</article>", f"<div>{paragraphs('One', 4)}</div>"):
+        found = main_text(f"<body><{wrapper}>{text}{rest}</{end}></body>")
+        assert [b.split()[0] for b in found.split("\n\n")] == ["One"] * 4
+    advert = f"<div class=ad>{paragraphs('Buy', 3)}</div><article><p>Short note.</p></article>"
+    assert main_text(f"<body><{wrapper}>{advert}</{end}></body>") == "Short note."
+    thread = f"<div class=comments>{paragraphs('Reader', 9)}</div>"
+    assert "Reader" not in main_text(f"<body><{wrapper}><div>{paragraphs('One', 4)}</div>{thread}</{end}></body>")
+
+
 def test_page_columns(spark):
     pages = spark.createDataFrame([(1, "<p>é</p>", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert {tuple(r) for r in extract_text(pages, keep=["page_id"]).collect()} == {(1, "é", 1), (2, "", 0)}
