@@ -37,7 +37,9 @@ def reference_texts(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")) \
         .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Copies share a hash and are drawn together, so the share is one of different texts, not of rows.
+    different = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    counts = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
     # Keep about eight times the texts needed before ranking, so that no language is ranked as a whole.

@@ -54,6 +54,13 @@ def test_language_of_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_references_of_a_language_that_consists_mostly_of_copies(spark):
+    texts = [f"{chr(97 + i) * 3} le chat et la souris" for i in range(20)]
+    rows = spark.range(20000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 20 + 1).cast("int")).alias("text"),
+                                     F.lit("fr").alias("lang"))
+    assert sorted(reference_texts(rows)["fr"].split("\n")) == texts
+
+
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(["", None, "123 !", "le chat et la souris"])],
                                  "doc_id int, text string, score string")
