@@ -79,10 +79,10 @@ def _search(rows: DataFrame, queries: dict, cutoffs: np.ndarray | None, k: int)
             q, r = np.nonzero(picked & np.isfinite(total))
             best = _best(np.append(best[0], q), np.append(best[1], own[r]), np.append(best[2], total[q, r]), k)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(wanted["ids"][best[0]]), pa.array(best[1]), pa.array(best[2].astype(np.int64))],
-            names=["query_id", "row_id", "score"])
+            [pa.array(best[0]), pa.array(wanted["ids"][best[0]]), pa.array(best[1]), pa.array(best[2].astype(np.int64))],
+            names=["query", "query_id", "row_id", "score"])
 
-    return rows.mapInArrow(run, "query_id long, row_id long, score long")
+    return rows.mapInArrow(run, "query long, query_id long, row_id long, score long")
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 5,
@@ -93,7 +93,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", vecto
     products, exact below 2^53. Equal scores go to the smaller key. Vectors that
     are null, empty or hold null or non-finite components take no part, nor do rows with
     a null key; of vectors of unequal length the shorter is filled with zeros.
-    Rows with the query's own key are no candidates. Queries are sent to the tasks
+    Rows with the query's own key are no candidates. Rows that repeat a key are queries
+    and candidates of their own: each gets its ``k`` places under the shared ``query_id``. Queries are sent to the tasks
     in blocks of about ``QUERY_BLOCK``, each of which reads all rows.
     """
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -111,11 +112,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, key: str = "vec_id", vecto
         lists = block.column("vector").combine_chunks()
         width = max(SEGMENTS, int(np.max(lists.value_lengths().to_numpy(zero_copy_only=False))))
         wanted = {"ids": block.column("id").to_numpy(), "vectors": _matrix(lists, width)}
-        by_query = Window.partitionBy("query_id")
-        cutoffs = {r["query_id"]: r["score"] for r in _search(rows, wanted, None, k)
+        by_query = Window.partitionBy("query")  # its place in the block: several queries may share an id
+        cutoffs = {r["query"]: r["score"] for r in _search(rows, wanted, None, k)
                    .withColumn("rank", F.row_number().over(by_query.orderBy(F.desc("score"))))
-                   .filter(F.col("rank") == k).select("query_id", "score").collect()}
-        low = np.array([cutoffs.get(i, -np.inf) for i in wanted["ids"].tolist()], float)
+                   .filter(F.col("rank") == k).select("query", "score").collect()}
+        low = np.array([cutoffs.get(i, -np.inf) for i in range(len(wanted["ids"]))], float)
         ranked = (_search(rows, wanted, low, k)
                   .withColumn("rank", F.row_number().over(by_query.orderBy(F.desc("score"), "row_id")))
                   .filter(F.col("rank") <= k).select("query_id", "rank", F.col("row_id").alias(key), "score"))

@@ -206,6 +206,14 @@ def test_top_scores_equal_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_queries_that_share_an_id_are_ranked_apart(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0])] + [(i, [i / 16, -i / 16]) for i in range(1, 9)]
+    got = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
+    up = [(n + 1, 8 - n, 4096 * (8 - n)) for n in range(5)]
+    down = [(n + 1, n + 1, -4096 * (n + 1)) for n in range(5)]
+    assert sorted(tuple(r)[1:] for r in got) == sorted(up + up + down)
+
+
 def test_shards(spark):
     rows = spark.range(1003).select((F.col("id") % 7).alias("v"), F.lit(None).alias("n"), F.lit(9).alias("slot")).repartition(5)
     got = shuffle_into_shards(rows, 4, seed=1).collect()
