@@ -32,8 +32,8 @@ from .components import connected_components
 ship_by_value(__name__)
 
 SIMILARITY = 0.8
-SHINGLE = 8      # characters
-BANDS, ROWS = 12, 4  # finds 99.8 % of the pairs with similarity 0.8, and more of closer ones
+SHINGLE = 4      # characters, a power of two; short, so that one changed character leaves a line of 40 similar
+BANDS, ROWS = 21, 6  # finds 99.8 % of the pairs with similarity 0.8, and more of closer ones
 FILTER_BITS = 25
 BLOCK_LINES = 1000
 _draw = np.random.default_rng(7)
@@ -139,9 +139,9 @@ def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     ``text`` is given once a task for lines in ``wanted`` (and for the few that a
     filter of fixed size takes for them), so that only those texts are moved.
     """
-    words = _bitmap(wanted, "line").toPandas()
+    words = _bitmap(wanted, "line").toArrow()
     table = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -157,6 +157,16 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == plain_dedup(rows)
 
 
+def test_short_lines_that_differ_in_a_character_or_word_leave_one(spark):
+    rows = ["Copyright 2019 Harbour Lane Media Ltd. All rights reserved.",
+            "Copyright 2018 Harbour Lane Media Ltd. All rights reserved.",
+            "Please sign in to read the other comments on this article or to write one",
+            "Please sign in to read the 27 comments on this article or to write one",
+            "The ferry to the island leaves at noon from the old pier"]
+    got = deduplicate_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["n_kept"]} == {0, 2, 4}
+
+
 def test_line_dedup_of_odd_tables(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a line that stands twice"), (3, "a line that stands twice"), (4, "x\nx"), (5, None), (5, None)]
