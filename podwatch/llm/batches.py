@@ -41,10 +41,13 @@ def add_columns(df: DataFrame, column: str, added: str, compute: Callable[[list]
     new = StructType.fromDDL(added)
     taken = {n.lower() for n in new.names}
     kept = [c for c in (keep if keep is not None else df.columns) if c.lower() not in taken]
-    source = df.select(*kept, df[column].cast("string").alias("__value"))
+    value = "value"
+    while value in map(str.lower, df.columns):
+        value += "_"
+    source = df.select(*kept, df[column].cast("string").alias(value))
     at = [c.lower() for c in kept].index(column.lower()) if column in kept else len(kept)
     if at < len(kept) and dict(df.dtypes)[column] == "string":
-        source = source.drop("__value")  # the column itself is read and passed on
+        source = source.drop(value)  # the column itself is read and passed on
     else:
         at = len(kept)
     schema = StructType([df.schema[c] for c in kept] + new.fields)

@@ -15,6 +15,7 @@ from .language import identify_language, reference_texts
 from .line_dedup import deduplicate_lines
 from .sharding import shuffle_into_shards
 from .simhash import near_duplicates
+from .token_alignment import align_tokenizers
 from .token_files import store_corpus
 from .top_scores import exact_top_k
 from .url_filter import judge_urls, train
@@ -98,3 +99,10 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = store_corpus(read(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT,
                           run_dir(spark, "token-files"))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return align_tokenizers(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), model)
