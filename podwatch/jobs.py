@@ -132,9 +132,10 @@ def _write_rejects(spark, responses, kind):
     return out
 
 
-def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_range_response(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Points of every usable stored range answer; unusable answers go to a reject table.
 
+    With ``strict`` the job fails on the first unusable answer instead.
     Bodies are parsed once: points and rejects are written together, and the
     two parts are read back separately.
     """
@@ -142,7 +143,10 @@ def decode_range_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = resp.decode_range_with_rejects(_responses(spark, tables_dir))
     both.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(out)
     schema = both.schema.add("rejected", "boolean")  # given, as nothing may have been written
-    return (spark.read.schema(schema).parquet(out).filter(~F.col("rejected"))
+    decoded = spark.read.schema(schema).parquet(out)
+    if strict:
+        resp.fail_on_reject(decoded.filter("rejected"))
+    return (decoded.filter(~F.col("rejected"))
             .select("response_id", "collection_id", "query_name", "pod", "timestamp", "value"))
 
 
@@ -178,25 +182,16 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.forward_fill(_aligned(spark, tables_dir), ENTITY, "timestamp")
 
 
-def _delta_rows(spark, tables_dir):
-    filled = feat.forward_fill(_aligned(spark, tables_dir), ENTITY, "timestamp")
-    return feat.restart_delta(filled, ENTITY, "timestamp")
-
-
 DELTA_COLUMNS = ["collection_id", "timestamp", "pod", *feat.BASE_COLUMNS]
 
 
 def restart_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Filled rows with the restart count turned into a non-negative delta."""
-    return _delta_rows(spark, tables_dir).select(*DELTA_COLUMNS)
+    """Filled rows with the restart count turned into a non-negative delta, NULL in collections without a count."""
+    return feat.delta_rows(_aligned(spark, tables_dir), "collection_id").select(*DELTA_COLUMNS)
 
 
 def _complete_rows(spark, tables_dir):
-    d = _delta_rows(spark, tables_dir)
-    has = feat.presence(d, ["collection_id"], feat.BASE_COLUMNS)
-    d = d.join(has, "collection_id", "left")
-    d = feat.drop_incomplete(d, feat.BASE_COLUMNS, {c: F.col(f"has_{c}") for c in feat.BASE_COLUMNS})
-    return d.drop(*[f"has_{c}" for c in feat.BASE_COLUMNS])
+    return feat.build_features(_aligned(spark, tables_dir), "collection_id", with_rolling=False)
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,12 +215,13 @@ def _collected_at(responses):
     return responses.groupBy("collection_id").agg(F.max("requested_at").alias("collected_at"))
 
 
-def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled feature rows of every collector run, from its stored answers.
+def collect_features_from_responses(spark: SparkSession, tables_dir: str, run_label: str = "normal") -> DataFrame:
+    """Feature rows of every collector run, stamped with ``run_label``, from its stored answers.
 
     Unusable answers are written to a reject table and the rows are appended as
     one run per collection to a run table partitioned by label; the result is
-    read back from that table.
+    read back from that table. A collection in which no metric has a value gives
+    no run and is recorded as failed; the job fails only when all of them do.
     """
     r = _responses(spark, tables_dir)
     out = run_dir(spark, "collector")
@@ -237,15 +233,16 @@ def collect_features_from_responses(spark: SparkSession, tables_dir: str) -> Dat
     decoded.filter(F.col("rejected")).select("response_id", "collection_id", "query_name", "reason") \
         .write.parquet(f"{out}/rejects")
     points = decoded.filter(~F.col("rejected")).drop("rejected", "reason")
-    # A collection whose every metric is empty cannot form a run: it is logged and
-    # recorded instead of failing the other collections.
     with_values = points.filter(F.col("value").isNotNull()).select("collection_id").distinct()
     empty = collector.select("collection_id").distinct().join(with_values, "collection_id", "left_anti")
-    empty.write.parquet(f"{out}/empty_collections")
-    for row in spark.read.parquet(f"{out}/empty_collections").toLocalIterator():
-        log.warning("collection %s: every metric is empty; no run written", row["collection_id"])
+    empty.write.parquet(f"{out}/failed_collections")
+    failed = spark.read.schema(empty.schema).parquet(f"{out}/failed_collections").count()
+    if failed:
+        log.warning("%d collections have no value in any metric; see %s/failed_collections", failed, out)
+        if with_values.isEmpty():
+            raise ValueError("no collection has a value in any metric")
     f = collect.features_from_points(points)
-    rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
+    rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit(run_label))
     collect.write_run(rows, f"{out}/runs", run_col="collection_id")
     back = spark.read.schema(rows.schema).parquet(f"{out}/runs")
     return back.select("collection_id", "timestamp", "pod", *collect.FEATURE_COLUMNS, "label", "collected_at")
@@ -267,11 +264,11 @@ def _latest_rows(r):
     return top.select("collection_id", "timestamp", "pod", *collect.FEATURE_COLUMNS, "poll_time")
 
 
-def collect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collect_features(spark: SparkSession, tables_dir: str, run_label: str = "normal") -> DataFrame:
     """Labelled per-pod feature rows on the 15 s grid, built from raw samples.
 
     Logs series and point counts per metric, fails when no metric has data,
-    appends the run (label 'normal', one collection time) to a run table
+    appends the run (one label and collection time) to a run table
     partitioned by label and returns the rows read back from it.
     """
     samples = _samples(spark, tables_dir)
@@ -283,7 +280,7 @@ def collect_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         log.info("metric %s: %d series, %d points", s["name"], s["series"], s["points"])
     collect.require_data(stats)
     f = collect.features_from_samples(samples, GRID_15S, NAMESPACE, LOOKBACK_S, values=values)
-    rows = collect.label_rows(f, "normal")
+    rows = collect.label_rows(f, run_label)
     out = run_dir(spark, "collector")
     collect.write_run(rows, f"{out}/runs")
     back = spark.read.parquet(f"{out}/runs")
@@ -813,16 +810,16 @@ def ingest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return samples_src.read_ingested(spark, f"{out}/samples")
 
 
-def write_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_run(spark: SparkSession, tables_dir: str, run_label: str = "normal") -> DataFrame:
     """Write each collector run as a labelled CSV file with a header, then read the runs back.
 
-    The rows of every collector collection get the label 'normal' and the
+    The rows of every collector collection get the run label and the
     collection's time, are written as CSV (one folder per label and
     collection), and are read back by header, binding columns by name.
     """
     r = _responses(spark, tables_dir)
     f = collect.features_from_responses(r, "collector")
-    rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit("normal"))
+    rows = f.join(_collected_at(r), "collection_id", "left").withColumn("label", F.lit(run_label))
     out = run_dir(spark, "runs-csv")
     collect.write_run(rows.drop("collection_id").withColumn("run", F.col("collected_at").cast("string")),
                       out, fmt="csv", run_col="run")

@@ -140,38 +140,42 @@ def rolling_stats(df: DataFrame, entity: Sequence[str], order: str,
     return df.select("*", *extra)
 
 
-def build_features(aligned: DataFrame, group, order: str = "timestamp",
-                   entity_extra: Sequence[str] = ("pod",), with_rolling: bool = True,
-                   restart_absent_null: bool = True, materialize: bool = True) -> DataFrame:
-    """Aligned per-pod metrics to feature rows, in the collector's order.
+def delta_rows(aligned: DataFrame, group, order: str = "timestamp", entity_extra: Sequence[str] = ("pod",),
+               restart_absent_null: bool = True) -> DataFrame:
+    """Aligned metrics gap-filled and with the restart delta, beside what each group has (``has_<metric>``).
 
     ``group`` is the scope within which a metric with no value at all counts as
-    absent (a collection, or a cluster). Steps: forward fill (2 rows), restart
-    delta, drop incomplete rows, then rolling mean and std over 5 rows. The
-    delta sees rows that are later dropped; the rolling frames do not.
-    With ``restart_absent_null`` a group without any restart count gets a NULL
-    delta (the derived column is absent too); otherwise the delta is 0.
+    absent (a collection, or a cluster). With ``restart_absent_null`` a group
+    without any restart count gets a NULL delta (the derived column is absent
+    too); otherwise the delta is 0.
     """
     groups = [group] if isinstance(group, str) else list(group)
     entity = [*groups, *entity_extra]
-    if materialize:
-        # The aligned rows feed both the per-group presence flags and the
-        # per-pod windows; checkpointing them once (to the shared checkpoint
-        # folder) avoids computing the series twice and cuts the lineage.
-        shared_dir(aligned.sparkSession)
-        aligned = aligned.checkpoint(eager=True)
-    has = presence(aligned, groups, ALIGNED_METRICS)
-    df = aligned.join(has, on=groups, how="left")
+    # The aligned rows feed both the per-group presence flags and the per-pod
+    # windows; checkpointing them once (to the shared checkpoint folder) avoids
+    # computing the series twice and cuts the lineage.
+    shared_dir(aligned.sparkSession)
+    aligned = aligned.checkpoint(eager=True)
+    df = aligned.join(presence(aligned, groups, ALIGNED_METRICS), on=groups, how="left")
     df = forward_fill(df, entity, order, ALIGNED_METRICS)
-    df = restart_delta(df, entity, order,
-                       present=F.col("has_pod_restarts_total") if restart_absent_null else None)
+    return restart_delta(df, entity, order, present=F.col("has_pod_restarts_total") if restart_absent_null else None)
+
+
+def build_features(aligned: DataFrame, group, order: str = "timestamp",
+                   entity_extra: Sequence[str] = ("pod",), with_rolling: bool = True,
+                   restart_absent_null: bool = True) -> DataFrame:
+    """Aligned per-pod metrics to feature rows, in the collector's order.
+
+    Steps: :func:`delta_rows`, drop incomplete rows, then rolling mean and std
+    over 5 rows. The delta sees rows that are later dropped; the rolling frames
+    do not.
+    """
+    groups = [group] if isinstance(group, str) else list(group)
+    df = delta_rows(aligned, groups, order, entity_extra, restart_absent_null)
     has_map = {c: F.col(f"has_{c}") for c in ALIGNED_METRICS if c != "pod_restarts_total"}
     has_map["restart_delta"] = F.col("has_pod_restarts_total")
-    df = drop_incomplete(df, BASE_COLUMNS, has_map)
-    df = df.drop(*[f"has_{c}" for c in ALIGNED_METRICS])
-    if with_rolling:
-        df = rolling_stats(df, entity, order)
-    return df
+    df = drop_incomplete(df, BASE_COLUMNS, has_map).drop(*[f"has_{c}" for c in ALIGNED_METRICS])
+    return rolling_stats(df, [*groups, *entity_extra], order) if with_rolling else df
 
 
 def latest_per_entity(df: DataFrame, entity: Sequence[str], order: str,

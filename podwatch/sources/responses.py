@@ -36,9 +36,13 @@ META = ["response_id", "collection_id", "query_name"]
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (NULL fields for unparsable text), ``ok`` and ``reason``."""
-    parsed = F.from_json(F.col("body"), BODY, {"mode": "PERMISSIVE"})
-    df = responses.withColumn("parsed", parsed)
+    """Add ``parsed`` (NULL for text that is not one JSON object), ``ok`` and ``reason``.
+
+    Parsed on its own, an object with other text behind it would pass. Put into an
+    array, such text leaves no array of one element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(BODY), {"mode": "PERMISSIVE"})
+    df = responses.withColumn("parsed", F.when(F.size(parsed) == 1, F.get(parsed, 0)))
     status = F.col("parsed.status")
     reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http "), F.col("http_status").cast("string")))
               .when(status.isNull(), F.lit("unparsable body"))
@@ -63,10 +67,11 @@ def rejects(responses: DataFrame) -> DataFrame:
     return parse_bodies(responses).filter(~F.col("ok")).select(*META, "reason")
 
 
-def _check_strict(parsed: DataFrame) -> None:
-    bad = parsed.filter(~F.col("ok")).select("response_id", "reason").limit(1).collect()
-    if bad:
-        raise ValueError(f"unusable response {bad[0]['response_id']}: {bad[0]['reason']}")
+def fail_on_reject(rejected: DataFrame) -> None:
+    """Raise on the first of the unusable responses, if there is any."""
+    first = rejected.orderBy("response_id").first()
+    if first:
+        raise ValueError(f"unusable response {first['response_id']}: {first['reason']}")
 
 
 def decode_range_with_rejects(responses: DataFrame, extra: tuple = ()) -> DataFrame:
@@ -99,7 +104,7 @@ def decode_range(responses: DataFrame, strict: bool = False, extra: tuple = ())
     """
     p = parse_bodies(responses.filter(F.col("query_kind") == "range"))
     if strict:
-        _check_strict(p)
+        fail_on_reject(p.filter(~F.col("ok")).select("response_id", "reason"))
     s = (p.filter(F.col("ok"))
          .select(*META, *extra, F.explode(F.col("parsed.data.result")).alias("s"))
          .select(*META, *extra, F.coalesce(F.try_element_at(F.col("s.metric"), F.lit("pod")), F.lit("unknown")).alias("pod"),
@@ -113,7 +118,7 @@ def decode_instant(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per series of usable instant answers: pod, evaluation time and value."""
     p = parse_bodies(responses.filter(F.col("query_kind") == "instant"))
     if strict:
-        _check_strict(p)
+        fail_on_reject(p.filter(~F.col("ok")).select("response_id", "reason"))
     s = (p.filter(F.col("ok"))
          .select(*META, F.explode(F.col("parsed.data.result")).alias("s")))
     return s.select(*META,
