@@ -6,6 +6,10 @@ propose pairs, exact similarities verify them, and a union-find over tables
 joins verified lines into components. Of each component, and of each group of
 equal lines, the occurrence with the smallest (key, line number) stays.
 
+Most lines that share a bucket are not alike. One bit of every MinHash value is kept as
+a sketch of the line; by their sketches, lines without a partner leave the bucket
+before any text is moved.
+
 A bucket of m lines is not expanded into its m * m pairs. Its members are first
 compared with its smallest line. Jaccard distance obeys the triangle inequality,
 so a further pair can only be similar when both lie about as far from that line;
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .._shipping import ship_by_value
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 from .batches import pieces
 from .components import connected_components
 
@@ -36,6 +40,8 @@ SHINGLE = 4      # characters, a power of two; short, so that one changed charac
 BANDS, ROWS = 21, 6  # finds 99.8 % of the pairs with similarity 0.8, and more of closer ones
 FILTER_BITS = 25
 BLOCK_LINES = 1000
+# Lines of similarity 0.8 differ in 13 of their 126 sketch bits, with a standard deviation of 3.4.
+SKETCH_DISTANCE = 38
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(1 << 20, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 MIXERS = _draw.integers(1 << 40, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -51,10 +57,10 @@ def line_id(line: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(line.encode("utf-8", "surrogatepass")), "big", signed=True)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """Bucket of each line (of ``SHINGLE`` characters or more) in each band."""
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each line (of ``SHINGLE`` characters or more) in each band, and its sketch in two numbers."""
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    found = np.empty((len(lines), BANDS), np.int64)
+    found, bits = np.empty((len(lines), BANDS), np.int64), np.zeros((len(lines), 128), bool)
     ends = np.cumsum([len(x) for x in lines])
     first = 0
     while first < len(lines):  # blocks that fit the processor's cache
@@ -77,8 +83,9 @@ def band_keys(lines: list[str]) -> np.ndarray:
         keys = (lows.reshape(-1, BANDS, ROWS).astype(np.uint64) * MIXERS).sum(2, dtype=np.uint64)
         keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
         found[first:last] = keys.view(np.int64)
+        bits[first:last, :BANDS * ROWS] = lows * np.uint32(0x9E3779B1) >> np.uint32(31)
         first = last
-    return found
+    return found, np.packbits(bits, axis=1).view(np.int64)
 
 
 def shingle_codes(line: str) -> np.ndarray:
@@ -100,8 +107,8 @@ def similarity(x: np.ndarray, y: np.ndarray) -> float:
     return shared / (len(both) - shared)
 
 
-def _buckets(docs: DataFrame) -> DataFrame:
-    """Rows (bucket, line), once for each task that holds the line."""
+def _signed(docs: DataFrame) -> DataFrame:
+    """Rows (line, s0, s1, buckets) with sketch and buckets, once for each task that holds the line."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -113,24 +120,61 @@ def _buckets(docs: DataFrame) -> DataFrame:
                             seen.add(i)
                             fresh[i] = line
                 if fresh:
-                    ids = np.fromiter(fresh, np.int64, len(fresh))
+                    keys, sketch = band_keys(list(fresh.values()))
+                    buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(fresh) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(band_keys(list(fresh.values())).ravel()), pa.array(np.repeat(ids, BANDS))],
-                        names=["bucket", "line"])
+                        [pa.array(list(fresh), pa.int64()), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]), buckets],
+                        names=["line", "s0", "s1", "buckets"])
                 if len(seen) > 1 << 20:
                     seen.clear()
 
-    return docs.select("text").mapInArrow(run, "bucket long, line long")
+    return docs.select("text").mapInArrow(run, "line long, s0 long, s1 long, buckets array<long>")
+
+
+def _met(signed: DataFrame) -> DataFrame:
+    """Rows (bucket, line, pivot): lines that share a bucket with one of a near sketch, but for its smallest line, the pivot."""
+    bucket = Window.partitionBy("bucket")
+    shared = (signed.select(F.explode("buckets").alias("bucket"), "line")
+              .withColumn("low", F.min("line").over(bucket)).withColumn("high", F.max("line").over(bucket))
+              .filter("low < high").select("bucket", "line").distinct())
+    sketches = signed.groupBy("line").agg(F.first("s0").alias("s0"), F.first("s1").alias("s1"))
+    near = (shared.join(sketches, "line").select("bucket", "line", "s0", "s1")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_with_partner, "bucket long, line long"))
+    return (near.withColumn("pivot", F.min("line").over(bucket)).filter(F.col("line") != F.col("pivot"))
+            .select("bucket", "line", "pivot"))
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out lines whose sketch is far from all others of their bucket; buckets are in a row.
+
+    Buckets beyond ``BLOCK_LINES``, or cut by the end of a batch, pass whole.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket, s0, s1 = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 2, 3))
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        size = np.diff(np.append(starts, len(bucket)))
+        place = np.arange(len(bucket)) - np.repeat(starts, size)
+        keep = np.repeat(size > BLOCK_LINES, size)
+        keep[:size[0]] = keep[len(bucket) - size[-1]:] = True
+        for step in range(1, min(int(size.max()), BLOCK_LINES)):
+            later = np.flatnonzero(place >= step)  # compared with the line ``step`` rows before
+            later = later[~(keep[later] & keep[later - step])]
+            far = np.bitwise_count(s0[later] ^ s0[later - step]) + np.bitwise_count(s1[later] ^ s1[later - step])
+            hit = later[far <= SKETCH_DISTANCE]
+            keep[hit] = keep[hit - step] = True
+        yield batch.select([0, 1]).filter(pa.array(keep))
 
 
 def _bitmap(ids: DataFrame, column: str) -> DataFrame:
-    """A set of ids as a bitmap of fixed size: (word, bits), 2^20 rows at most.
+    """A set of ids as a bitmap of fixed size: (__word, __bits), 2^20 rows at most.
 
     Other ids can share a bit, so it serves to leave out most of the rest before an exact join.
     """
     slot = f"pmod({column}, {1 << FILTER_BITS})"
-    return (ids.groupBy(F.expr(f"shiftright({slot}, 5)").alias("word"))
-            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} % 32 as int)))").alias("bits")))
+    return (ids.groupBy(F.expr(f"shiftright({slot}, 5)").alias("__word"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} % 32 as int)))").alias("__bits")))
 
 
 def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -141,7 +185,7 @@ def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     words = _bitmap(wanted, "line").toArrow()
     table = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    table[words["__word"].to_numpy()] = words["__bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,10 +280,9 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     row = F.xxhash64(F.col(key), F.col(text))
     slim = source.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
 
-    bucket = Window.partitionBy("bucket")
-    met = (_buckets(slim).withColumn("pivot", F.min("line").over(bucket)).withColumn("top", F.max("line").over(bucket))
-           .filter((F.col("pivot") < F.col("top")) & (F.col("line") != F.col("pivot")))
-           .select("bucket", "line", "pivot").checkpoint())
+    bucket, signed = Window.partitionBy("bucket"), run_dir(docs.sparkSession, "lines")
+    _signed(slim).write.parquet(signed)
+    met = _met(docs.sparkSession.read.parquet(signed)).checkpoint()
     lines = _occurrences(slim, met.select("line").union(met.select("pivot"))).checkpoint()
     texts = lines.filter("text is not null").groupBy("line").agg(F.min("text").alias("text"))
 
@@ -267,9 +310,9 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # Only documents that may lose a line are moved to meet the numbers of those lines.
     slot = F.pmod("__row", F.lit(1 << FILTER_BITS))
     marked = (source.withColumn("__row", row)
-              .join(F.broadcast(_bitmap(dropped, "__row")), F.shiftright(slot, 5) == F.col("word"), "left")
-              .withColumn("__hit", F.expr(f"coalesce(shiftright(bits, cast(pmod(__row, {1 << FILTER_BITS}) % 32 as int)) & 1, 0)"))
-              .drop("word", "bits"))
+              .join(F.broadcast(_bitmap(dropped, "__row")), F.shiftright(slot, 5) == F.col("__word"), "left")
+              .withColumn("__hit", F.expr(f"coalesce(shiftright(__bits, cast(pmod(__row, {1 << FILTER_BITS}) % 32 as int)) & 1, 0)"))
+              .drop("__word", "__bits"))
     whole = marked.filter("__hit = 0").drop("__hit", "__row").withColumn("__dropped", F.lit(None).cast("array<int>"))
     cut = marked.filter("__hit = 1").drop("__hit").join(dropped, "__row", "left").drop("__row")
     return _rewrite(whole.union(cut), text)
