@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +81,18 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/podwatch/{purpose}/{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back: its lineage is cut and its shuffle files are freed."""
+    spark, free = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(free, "false")
+    spark.conf.set(free, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(free, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """Local file-system path of ``path`` when it is one, else None."""
     if path.startswith("file:"):
