@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .._shipping import ship_by_value
-from ..session import run_dir, shared_dir
+from ..session import run_dir, written
 from .batches import pieces
 from .components import connected_components
 
@@ -131,12 +131,13 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "line long, s0 long, s1 long, buckets array<long>")
 
 
-def _met(signed: DataFrame) -> DataFrame:
+def _met(signed: DataFrame, folder: str) -> DataFrame:
     """Rows (bucket, line, pivot): lines that share a bucket with one of a near sketch, but for its smallest line, the pivot."""
     bucket = Window.partitionBy("bucket")
     shared = (signed.select(F.explode("buckets").alias("bucket"), "line")
               .withColumn("low", F.min("line").over(bucket)).withColumn("high", F.max("line").over(bucket))
               .filter("low < high").select("bucket", "line").distinct())
+    shared = written(shared, f"{folder}/shared")
     sketches = signed.groupBy("line").agg(F.first("s0").alias("s0"), F.first("s1").alias("s1"))
     near = (shared.join(sketches, "line").select("bucket", "line", "s0", "s1")
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_with_partner, "bucket long, line long"))
@@ -275,20 +276,20 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Rows that are equal in key and text count as one document and get the same
     text. A null key ranks last. Columns with the added names are replaced.
     """
-    shared_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "lines")
     source = docs.drop("n_lines", "n_kept")
     row = F.xxhash64(F.col(key), F.col(text))
     slim = source.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
 
-    bucket, signed = Window.partitionBy("bucket"), run_dir(docs.sparkSession, "lines")
-    _signed(slim).write.parquet(signed)
-    met = _met(docs.sparkSession.read.parquet(signed)).checkpoint()
-    lines = _occurrences(slim, met.select("line").union(met.select("pivot"))).checkpoint()
+    bucket = Window.partitionBy("bucket")
+    met = written(_met(written(_signed(slim), f"{folder}/signed"), folder), f"{folder}/met")
+    lines = written(_occurrences(slim, met.select("line").union(met.select("pivot"))), f"{folder}/lines")
     texts = lines.filter("text is not null").groupBy("line").agg(F.min("text").alias("text"))
 
-    close = _verified(met.select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), texts).checkpoint()
+    close = written(_verified(met.select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), texts),
+                    f"{folder}/close")
     links = close.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
-    groups = connected_components(links, "a", "b").checkpoint()
+    groups = written(connected_components(links, "a", "b"), f"{folder}/groups")
 
     # Members of a bucket that may still resemble each other: apart so far, and about as far from the pivot.
     members = (met.distinct().join(close.toDF("line", "pivot", "near"), ["line", "pivot"])
@@ -297,16 +298,17 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     members = (members.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
                .filter("low < high").select("bucket", "line", "near", "component"))
     more = _links_between(members, texts)
-    groups = connected_components(groups.toDF("a", "b").union(more), "a", "b")
+    groups = connected_components(groups.toDF("a", "b").union(written(more, f"{folder}/links")), "a", "b")
 
     labelled = (lines.select("row", "key", "number", "line").join(groups.toDF("line", "component"), "line", "left")
                 .select("row", "key", "number", F.coalesce("component", "line").alias("component")))
     firsts = (labelled.groupBy("component")
               .agg(F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row", "number")).alias("first"),
                    F.count("*").alias("n")).filter("n > 1").select("component", "first"))
-    dropped = (labelled.join(firsts, "component")
-               .filter((F.col("row") != F.col("first.row")) | (F.col("number") != F.col("first.number")))
-               .groupBy(F.col("row").alias("__row")).agg(F.collect_set("number").alias("__dropped")).checkpoint())
+    dropped = written(
+        labelled.join(firsts, "component")
+        .filter((F.col("row") != F.col("first.row")) | (F.col("number") != F.col("first.number")))
+        .groupBy(F.col("row").alias("__row")).agg(F.collect_set("number").alias("__dropped")), f"{folder}/dropped")
     # Only documents that may lose a line are moved to meet the numbers of those lines.
     slot = F.pmod("__row", F.lit(1 << FILTER_BITS))
     marked = (source.withColumn("__row", row)
