@@ -114,3 +114,54 @@ def test_ingest_stream_resumes_without_duplicates(spark, scratch):
     key = lambda df: sorted((r["pod"], r["ts"], r["value"]) for r in df.collect())
     assert key(got) == key(want)
     assert spark.read.parquet(folder + "-rejects").count() == 2
+
+
+def test_summary_sink_equals_batch_for_any_cut(spark, scratch):
+    unique, arrival = events(seed=4)
+    want = {}
+    for r in alerts.consecutive_filter(spark.createDataFrame(unique, SCORE_EVENTS)).collect():
+        pods, scores = want.setdefault((r["cluster"], r["tick_time"]), (set(), []))
+        pods.add(r["pod"])
+        if r["is_anomaly"]:
+            scores.append(r["anomaly_score"])
+    want = {k: (len(p), len(s), sorted(s, reverse=True)) for k, (p, s) in want.items()}
+    for chunks in (1, 5):
+        folder = os.path.join(scratch, f"summary{chunks}")
+        half = len(arrival) // 2
+        for part, number in ((arrival[:half], 0), (arrival[half:], chunks)):  # stopped and started again in between
+            write_files(spark, part, folder, chunks, start=number)
+            stream_result(spark, folder, 1)
+            confirm.run_summaries(spark, folder + "-sink", folder + "-ticks", folder + "-ticks-ck", 2).awaitTermination()
+        got = confirm.current_summaries(spark.read.parquet(folder + "-ticks")).collect()
+        assert len(got) == len(want)
+        assert {(r["cluster"], r["tick_time"]): (r["pods_evaluated"], r["confirmed"], r["confirmed_scores"]) for r in got} == want
+
+
+def test_alert_sink_equals_batch_across_a_restart(spark, scratch):
+    """Replica counts made up for the test; cluster b goes silent during a breach."""
+    from podwatch.operators import slo
+    from podwatch.operators.series import TickGrid
+    from podwatch.sources.tables import SAMPLES
+    from podwatch.streaming import slo as slo_stream
+    records, ticks = TickGrid(T0, 300, 13), TickGrid(T0, 15, 241)
+
+    def sample(cluster, minute, available, desired=4.0):
+        at = T0 + timedelta(minutes=minute, seconds=-7)
+        labels = {"cluster": cluster, "namespace": "apps", "deployment": "d"}
+        return [(slo_stream.AVAILABLE, labels, at, available), (slo_stream.DESIRED, labels, at, desired)]
+
+    rows = []
+    for minute in range(5, 61, 5):
+        rows += sample("a", minute, 4.0 if minute % 20 else 3.0)
+        if minute in (10, 15, 25):
+            rows += sample("b", minute, 2.0)
+    want = slo.breach_alert(slo.availability_sli(spark.createDataFrame(rows, SAMPLES), records), records, ticks).collect()
+    markers = [[(slo_stream.AVAILABLE, {"cluster": "~end", "namespace": "apps"}, T0 + timedelta(hours=h), 0.0)] for h in (4, 5)]
+    folder = os.path.join(scratch, "slo")
+    for number, files in enumerate([[rows[:20]], [rows[20:], *markers]]):
+        for k, part in enumerate(files):
+            spark.createDataFrame(part, SAMPLES).coalesce(1).write.parquet(os.path.join(folder, f"f{number}{k}"))
+        slo_stream.run_slo_stream(spark, folder + "/*", folder + "-sink", folder + "-ck", SAMPLES, records, ticks).awaitTermination()
+    got = spark.read.parquet(folder + "-sink").select(*want[0].__fields__).collect()
+    assert len(want) == 2 * 241 and {r["state"] for r in want} == {"inactive", "pending", "firing"}
+    assert sorted(map(str, got)) == sorted(map(str, want))
