@@ -380,17 +380,25 @@ def robust_scaler_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            keep=["source_file", "timestamp", "pod", "label"])
 
 
-_TRAINED: dict = {}
+def model_store(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of all model versions that were trained on these very run rows."""
+    rows = _runs(spark, tables_dir).select(F.xxhash64("*").cast("decimal(38,0)").alias("row"))
+    n, total = rows.agg(F.count("*"), F.sum("row")).first()
+    return f"{shared_dir(spark)}/podwatch/models/{n}-{total or 0}"
 
 
-def trained_model(spark: SparkSession, tables_dir: str, params: "train.TrainParams" = None):
-    """Train (once per process and input) with default parameters; returns (model, metrics, path)."""
-    params = params or train.TrainParams()
-    key = (spark.sparkContext.applicationId, tables_dir, params)
-    if key not in _TRAINED:
-        work = run_dir(spark, "training")
-        _TRAINED[key] = train.train_and_evaluate(spark, _runs(spark, tables_dir), work, params)
-    return _TRAINED[key]
+def trained_model(spark: SparkSession, tables_dir: str) -> tuple[models.Model, dict, str]:
+    """Train a new version with default parameters; returns (model, metrics, path)."""
+    return train.train_and_evaluate(spark, _runs(spark, tables_dir), model_store(spark, tables_dir))
+
+
+def current_model(spark: SparkSession, tables_dir: str) -> tuple[models.Model, str]:
+    """The newest complete version for these run rows, loaded with its own scaler; trained first if there is none."""
+    store = model_store(spark, tables_dir)
+    version = models.latest_version(spark, store)
+    if version is None:
+        version = int(train.train_and_evaluate(spark, _runs(spark, tables_dir), store)[2].rsplit("/v", 1)[1])
+    return models.load_model(spark, store, version), f"{store}/v{version}"
 
 
 RUN_RESULT = ("run_id string, n_estimators bigint, contamination double, max_features double, train_samples bigint, "
@@ -401,13 +409,13 @@ RUN_RESULT = ("run_id string, n_estimators bigint, contamination double, max_fea
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled runs, save the model, and report held-out metrics (one row)."""
     _, m, path = trained_model(spark, tables_dir)
-    m = m | {"run_id": path.split("/")[-3]}
+    m = m | {"run_id": "-".join(path.split("/")[-2:])}
     return spark.createDataFrame([tuple(m[c.split()[0]] for c in RUN_RESULT.split(", "))], RUN_RESULT)
 
 
 def isolation_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trained forest as a node table."""
-    model, _, _ = trained_model(spark, tables_dir)
+    model, _ = current_model(spark, tables_dir)
     return forest.node_table(spark, model.forest)
 
 
@@ -418,14 +426,14 @@ def _scored_runs(spark, tables_dir, model):
 
 def anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Isolation score of every run row with finite features."""
-    model, _, _ = trained_model(spark, tables_dir)
+    model, _ = current_model(spark, tables_dir)
     s = _scored_runs(spark, tables_dir, model)
     return s.select("source_file", "timestamp", "pod", "label", F.col("score").alias("anomaly_score"))
 
 
 def contamination_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores with the learned cutoff and the resulting 0/1 prediction."""
-    model, _, _ = trained_model(spark, tables_dir)
+    model, _ = current_model(spark, tables_dir)
     s = train.predict(_scored_runs(spark, tables_dir, model), model)
     return s.select("source_file", "timestamp", "pod", F.col("score").alias("anomaly_score"),
                     F.lit(model.cutoff).alias("cutoff"), F.col("predicted").cast("int").alias("predicted"))
@@ -444,9 +452,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of the saved model over every finite run row, training rows included."""
-    _, _, path = trained_model(spark, tables_dir)
-    root, version = path.rsplit("/v", 1)
-    model = models.load_model(spark, root, int(version))
+    model, _ = current_model(spark, tables_dir)
     s = train.predict(train.score(train.finite_rows(_runs(spark, tables_dir)), model), model)
     d = s.withColumnRenamed("y", "actual")
     c = evl.binary_metrics(d).first()
@@ -706,7 +712,7 @@ def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- detection
 def detection_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scored event per pod and detector poll, with flag and severity."""
-    model, _, _ = trained_model(spark, tables_dir)
+    model, _ = current_model(spark, tables_dir)
     rows = _latest_rows(_responses(spark, tables_dir))
     e = detect.detection_events(rows, model, THRESHOLD)
     return e.drop("raw_score")
@@ -715,13 +721,11 @@ def detection_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_and_confirm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector polls scored, confirmed after three hits in a row and ranked.
 
-    The model is trained on the labelled runs and saved, then loaded back once
-    with its own scaler and feature list; confirmed and pending events are
+    The newest model trained on the labelled runs is loaded once, with its own
+    scaler and feature list; confirmed and pending events are
     appended to an event table below the shared folder.
     """
-    _, _, path = trained_model(spark, tables_dir)
-    root, version = path.rsplit("/v", 1)
-    model = models.load_model(spark, root, int(version))
+    model, _ = current_model(spark, tables_dir)
     rows = _latest_rows(_responses(spark, tables_dir))
     out = detect.detect_and_confirm(rows, model, THRESHOLD, REQUIRED_HITS)
     target = run_dir(spark, "detector")
@@ -782,8 +786,8 @@ INJECTION_RESULT = ("truth string, test_samples bigint, positives bigint, tp big
 
 def evaluate_against_injections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trained model on its held-out rows, judged by the runs' labels and by the injections that ran."""
-    model, _, path = trained_model(spark, tables_dir)
-    test = spark.read.parquet(path.rsplit("/models/", 1)[0] + "/split").filter("is_test")
+    model, path = current_model(spark, tables_dir)
+    test = spark.read.parquet(f"{path}/split").filter("is_test")
     judged = evl.with_truth(test, read_table(spark, tables_dir, "stress_injections"), "timestamp", "injection")
     out = run_dir(spark, "judged")
     train.predict(train.score(judged, model), model).select("y", "injection", "score", "predicted").write.parquet(out)

@@ -40,7 +40,7 @@ def with_range_bucket(df: DataFrame, key: str, buckets: int, out: str = "_bucket
     return b.transform(tmp).drop("_key_d")
 
 
-def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Inner join on ``cols``; a NULL key is a group like any other."""
     other = right.withColumnsRenamed({c: f"_other_{c}" for c in cols})
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in cols])
@@ -66,7 +66,7 @@ def cumulative(df: DataFrame, key: str, cols: Sequence[str], group: Sequence[str
     wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*group, "_bucket",
                           *[F.coalesce(F.sum(f"_tot_{c}").over(wb), F.lit(0)).alias(f"_off_{c}") for c in cols])
-    joined = _join_groups(b, offsets, [*group, "_bucket"])
+    joined = join_groups(b, offsets, [*group, "_bucket"])
     order = F.col(key).desc() if descending else F.col(key).asc()
     wr = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.select(*df.columns, *[(F.sum(c).over(wr) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
@@ -110,7 +110,7 @@ def exact_quantiles(long: DataFrame, value: str, probs: Sequence[float], group:
     keep = [] if whole else group
     cum = cumulative(vc, value, ["_m"], group=group, rows_per_bucket=rows_per_bucket)
     sizes = vc.groupBy(*group).agg(F.sum("_m").alias("_n"))
-    j = _join_groups(cum, sizes, group)
+    j = join_groups(cum, sizes, group)
     picks = []
     for k, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)

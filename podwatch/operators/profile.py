@@ -7,14 +7,19 @@ only the exact quartiles keep the distinct values of a group (use the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scalar import is_finite, null_double
+from .._shipping import ship_by_value
+from ..functions.scalar import is_finite
 from . import ordered
 
+ship_by_value(__name__)
+
 
 def label_distribution(runs: DataFrame, label_col: str = "label") -> DataFrame:
     """Rows per label (NULL is its own group), total rows and each label's share."""
@@ -60,32 +65,50 @@ def describe_by_label(runs: DataFrame, features: Sequence[str], label_col: str =
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete finite rows.
 
-    Each row is expanded to its unordered feature pairs by two small explodes
-    (values kept only where both are finite), and one aggregation keyed by
-    pair computes the
-    co-variance and both standard deviations; map-side partial aggregation
-    leaves one small row per pair and partition to shuffle. The correlation
-    is NULL for fewer than two rows or a zero variance.
+    Every task multiplies its Arrow batches as matrices and passes on one row for
+    each pair: the number of rows, both means and the co-moments around them. Those
+    rows add up exactly around the means of the whole table. The correlation is
+    NULL for fewer than two rows or a zero variance.
     """
-    feats = list(features)
-    n = len(feats)
-    v = df.select(F.array(*[F.col(c).cast("double") for c in feats]).alias("v"))
-    first = v.select("v", F.posexplode("v").alias("i", "vi"))
-    pairs = first.select("i", "vi", "v", F.explode(F.sequence(F.col("i"), F.lit(n - 1))).alias("j"))
-    pairs = pairs.select("i", "j", "vi", F.element_at("v", F.col("j") + 1).alias("vj"))
-    both = is_finite("vi") & is_finite("vj")
-    va, vb = F.when(both, F.col("vi")), F.when(both, F.col("vj"))
-    stats = pairs.groupBy("i", "j").agg(F.covar_samp(va, vb).alias("c"), F.stddev_samp(va).alias("sa"),
-                                        F.stddev_samp(vb).alias("sb"))
-    names = F.array(*[F.lit(c) for c in feats])
-    stats = stats.select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"),
-                         "c", "sa", "sb")
-    den = F.col("sa") * F.col("sb")
-    corr = F.when(den > 0, F.try_divide(F.col("c"), den)).otherwise(null_double())
-    upper = stats.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), corr.alias("corr"))
-    lower = upper.filter(F.col("feature_a") != F.col("feature_b")).select(
-        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
-    return upper.unionByName(lower)
+    names, n = list(features), len(features)
+    left, right = np.triu_indices(n)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shift, sums = np.full(n, np.nan), np.zeros((4, n, n))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], 1)
+            valid = np.isfinite(x)
+            first = x[valid.argmax(0), np.arange(n)] if len(x) else shift
+            shift = np.where(np.isnan(shift) & np.isfinite(first), first, shift)  # near the data, so that little cancels
+            x, valid = np.where(valid, x - shift, 0.0), valid.astype(float)
+            sums += np.stack([valid.T @ valid, x.T @ valid, (x * x).T @ valid, x.T @ x])
+        count, total, square, product = sums
+        held = count[left, right] > 0
+        i, j = left[held], right[held]
+        k, a, b = count[i, j], total[i, j], total[j, i]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v) for v in (i, j, k, shift[i] + a / k, shift[j] + b / k, product[i, j] - a * b / k,
+                                   square[i, j] - a * a / k, square[j, i] - b * b / k)], names=columns)
+
+    columns = ["i", "j", "n", "mean_a", "mean_b", "both", "var_a", "var_b"]
+    parts = df.select(*[F.col(c).cast("double") for c in names]).mapInArrow(
+        run, "i long, j long, n double, mean_a double, mean_b double, both double, var_a double, var_b double")
+    pair = Window.partitionBy("i", "j")
+    for side in "ab":  # measured from one of the parts, so that equal means give exactly zero
+        base = F.min(f"mean_{side}").over(pair)
+        away = F.col(f"mean_{side}") - base
+        parts = parts.withColumn(f"off_{side}", away - F.sum(F.col("n") * away).over(pair) / F.sum("n").over(pair))
+    a, b, k = F.col("off_a"), F.col("off_b"), F.col("n")
+    stats = parts.groupBy("i", "j").agg(F.sum("n").alias("n"), F.sum(F.col("both") + k * a * b).alias("c"),
+                                        F.sum(F.col("var_a") + k * a * a).alias("va"), F.sum(F.col("var_b") + k * b * b).alias("vb"))
+    pairs = df.sparkSession.createDataFrame([(int(x), int(y), names[x], names[y]) for x, y in zip(left, right)],
+                                            "i long, j long, feature_a string, feature_b string")
+    corr = F.when((F.col("n") > 1) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("c") / (F.sqrt("va") * F.sqrt("vb")))
+    both = pairs.join(stats, ["i", "j"], "left").withColumn("corr", corr)
+    return both.select(F.explode(F.when(F.col("i") == F.col("j"), F.array(F.struct("feature_a", "feature_b")))
+                                 .otherwise(F.array(F.struct("feature_a", "feature_b"), F.struct(
+                                     F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"))))).alias("f"),
+                       "corr").select("f.*", "corr")
 
 
 def anomaly_span(runs: DataFrame, label_col: str = "label", ts_col: str = "timestamp") -> DataFrame:

@@ -2,7 +2,7 @@
 
 The model (forest, scaler, cutoff, feature list) is loaded once; its node
 table is broadcast and scoring is a vectorised pandas UDF with no shuffle.
-Confirmation is the per-pod gaps-and-islands window, ranking a window per poll.
+Scores are written once before confirmation reads them; ranking is a window per poll.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import is_finite, severity
 from ..operators import alerts
+from ..session import run_dir, written
 from ..sources.models import Model
 from . import train
 
@@ -34,7 +35,7 @@ def detection_events(rows: DataFrame, model: Model, threshold: float = 0.58, kee
 
 def detect_and_confirm(rows: DataFrame, model: Model, threshold: float = 0.58, required: int = 3) -> DataFrame:
     """Per pod in poll order: streak, confirmation and pending severity; rank per poll."""
-    ev = detection_events(rows, model, threshold, keep_unscored=True)
+    ev = written(detection_events(rows, model, threshold, keep_unscored=True), run_dir(rows.sparkSession, "scored"))
     c = alerts.consecutive_filter(ev.withColumnRenamed("severity", "score_severity"), entity=("pod",),
                                   order=("poll_time", "collection_id"), score="raw_score", required=required,
                                   threshold=threshold)

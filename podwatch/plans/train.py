@@ -24,7 +24,7 @@ from ..operators import scaling as sc
 from ..operators.features import MODEL_FEATURES, resolve_features, select_features
 from ..operators.ordered import exact_quantiles
 from ..operators.split import stratified_split
-from ..sources.models import Model, save_model
+from ..sources.models import Model, reserve_version, save_model
 
 log = logging.getLogger(__name__)
 
@@ -119,17 +119,15 @@ def written_split(spark: SparkSession, runs: DataFrame, path: str, params: Train
     return spark.read.parquet(path)
 
 
-def train_and_evaluate(spark: SparkSession, runs: DataFrame, work: str, params: TrainParams = TrainParams(),
-                       version: int = 1, features=MODEL_FEATURES,
-                       split: DataFrame | None = None) -> tuple[Model, dict, str]:
-    """Train, evaluate and save one model; returns (model, metrics, model path).
+def train_and_evaluate(spark: SparkSession, runs: DataFrame, store: str, params: TrainParams = TrainParams(),
+                       features=MODEL_FEATURES) -> tuple[Model, dict, str]:
+    """Train, evaluate and save a new version below ``store``; returns (model, metrics, version path).
 
-    ``split`` reuses rows already split with the same seed and test size
-    (a parameter sweep splits once).
+    The split rows stay beside the model, in ``split``.
     """
     feats = resolve_features(runs.columns, features)
-    if split is None:
-        split = written_split(spark, runs, f"{work}/split", params, feats)
+    version = reserve_version(spark, store)
+    split = written_split(spark, runs, f"{store}/v{version}/split", params, feats)
     train = split.filter(~F.col("is_test") & (F.col("y") == 0))
     test = split.filter(F.col("is_test"))
     model, fit = fit_model(train, params, feats)
@@ -140,7 +138,7 @@ def train_and_evaluate(spark: SparkSession, runs: DataFrame, work: str, params:
               "max_features": params.max_features, "random_state": params.random_state,
               "feature_count": len(feats), "train_samples": int(counts["train"]),
               "train_on_normal_only": True, "model_version": version})
-    path = save_model(spark, model, f"{work}/models", version, fit)
+    path = save_model(spark, model, store, version, fit)
     log.info("model v%d saved at %s: %s", version, path, m)
     return model, m, path
 

@@ -1,647 +1,16 @@
-SELECT 'cpu_usage_rate' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate END, CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate END) * stddev_samp(CASE WHEN cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes END, CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes END) * stddev_samp(CASE WHEN memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate END, CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate END) * stddev_samp(CASE WHEN network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate END, CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate END) * stddev_samp(CASE WHEN network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready END, CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready END) * stddev_samp(CASE WHEN pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta END, CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta END) * stddev_samp(CASE WHEN restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_mean END, CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_mean END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'cpu_usage_rate_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_std END, CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN cpu_usage_rate_rolling_std END) * stddev_samp(CASE WHEN cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_mean END, CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_mean END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'memory_working_set_bytes_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_std END, CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN memory_working_set_bytes_rolling_std END) * stddev_samp(CASE WHEN memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_mean END, CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_receive_bytes_rate_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_std END, CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_receive_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END, CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_mean END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'network_transmit_bytes_rate_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_std END, CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) * stddev_samp(CASE WHEN network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_mean END, CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_mean END) * stddev_samp(CASE WHEN pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'pod_ready_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_std END, CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN pod_ready_rolling_std END) * stddev_samp(CASE WHEN pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_mean' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_mean END, CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_mean END) * stddev_samp(CASE WHEN restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'cpu_usage_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate IS NOT NULL AND NOT isnan(cpu_usage_rate) AND NOT isinf(cpu_usage_rate) THEN cpu_usage_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'memory_working_set_bytes' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes IS NOT NULL AND NOT isnan(memory_working_set_bytes) AND NOT isinf(memory_working_set_bytes) THEN memory_working_set_bytes END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_receive_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate IS NOT NULL AND NOT isnan(network_receive_bytes_rate) AND NOT isinf(network_receive_bytes_rate) THEN network_receive_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_transmit_bytes_rate' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate IS NOT NULL AND NOT isnan(network_transmit_bytes_rate) AND NOT isinf(network_transmit_bytes_rate) THEN network_transmit_bytes_rate END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'pod_ready' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready IS NOT NULL AND NOT isnan(pod_ready) AND NOT isinf(pod_ready) THEN pod_ready END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'restart_delta' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta IS NOT NULL AND NOT isnan(restart_delta) AND NOT isinf(restart_delta) THEN restart_delta END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_mean IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_mean) AND NOT isinf(cpu_usage_rate_rolling_mean) THEN cpu_usage_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'cpu_usage_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND cpu_usage_rate_rolling_std IS NOT NULL AND NOT isnan(cpu_usage_rate_rolling_std) AND NOT isinf(cpu_usage_rate_rolling_std) THEN cpu_usage_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_mean IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_mean) AND NOT isinf(memory_working_set_bytes_rolling_mean) THEN memory_working_set_bytes_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'memory_working_set_bytes_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND memory_working_set_bytes_rolling_std IS NOT NULL AND NOT isnan(memory_working_set_bytes_rolling_std) AND NOT isinf(memory_working_set_bytes_rolling_std) THEN memory_working_set_bytes_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_mean) AND NOT isinf(network_receive_bytes_rate_rolling_mean) THEN network_receive_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_receive_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_receive_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_receive_bytes_rate_rolling_std) AND NOT isinf(network_receive_bytes_rate_rolling_std) THEN network_receive_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_mean IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_mean) AND NOT isinf(network_transmit_bytes_rate_rolling_mean) THEN network_transmit_bytes_rate_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'network_transmit_bytes_rate_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND network_transmit_bytes_rate_rolling_std IS NOT NULL AND NOT isnan(network_transmit_bytes_rate_rolling_std) AND NOT isinf(network_transmit_bytes_rate_rolling_std) THEN network_transmit_bytes_rate_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'pod_ready_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_mean IS NOT NULL AND NOT isnan(pod_ready_rolling_mean) AND NOT isinf(pod_ready_rolling_mean) THEN pod_ready_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'pod_ready_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND pod_ready_rolling_std IS NOT NULL AND NOT isnan(pod_ready_rolling_std) AND NOT isinf(pod_ready_rolling_std) THEN pod_ready_rolling_std END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'restart_delta_rolling_mean' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_mean IS NOT NULL AND NOT isnan(restart_delta_rolling_mean) AND NOT isinf(restart_delta_rolling_mean) THEN restart_delta_rolling_mean END)) END AS corr FROM labelled_runs
-UNION ALL
-SELECT 'restart_delta_rolling_std' AS feature_a, 'restart_delta_rolling_std' AS feature_b, CASE WHEN stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) > 0 THEN covar_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END, CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) / (stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END) * stddev_samp(CASE WHEN restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) AND restart_delta_rolling_std IS NOT NULL AND NOT isnan(restart_delta_rolling_std) AND NOT isinf(restart_delta_rolling_std) THEN restart_delta_rolling_std END)) END AS corr FROM labelled_runs
+WITH numbered AS (
+  SELECT row_number() OVER () AS row,
+         COLUMNS('^(cpu_usage_rate|memory_working_set_bytes|network_(receive|transmit)_bytes_rate|pod_ready|restart_delta)')
+  FROM labelled_runs),
+long AS (
+  SELECT row, feature, value FROM (UNPIVOT numbered ON COLUMNS(* EXCLUDE row) INTO NAME feature VALUE value)
+  WHERE NOT isnan(value) AND NOT isinf(value)),
+features AS (
+  SELECT DISTINCT feature FROM numbered UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE row)))),
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b,
+         CASE WHEN stddev_samp(a.value) * stddev_samp(b.value) > 0
+              THEN covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value)) END AS corr
+  FROM long a JOIN long b USING (row) GROUP BY ALL)
+SELECT a.feature AS feature_a, b.feature AS feature_b, corr
+FROM features a CROSS JOIN features b LEFT JOIN pairs ON feature_a = a.feature AND feature_b = b.feature

@@ -6,6 +6,7 @@ import json
 import math
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -312,3 +313,39 @@ def test_decode_with_rejects_in_one_parse(spark):
     rejects = sorted((r["response_id"], r["reason"]) for r in both if r["reason"] is not None)
     assert [(r["pod"], r["value"]) for r in sorted(points, key=lambda r: r["timestamp"])] == [("a", 1.0), ("a", 2.0)]
     assert rejects == [(2, "http 503"), (3, "http 502")]
+
+
+def test_streaks_run_on_across_slices(spark):
+    flags = [1, 1, 1, 1, 0, 1, 1, 1, 1, 1, 1, None, 1, 0, 0, 1, 1]
+    want, streak = [], 0
+    for f in flags:
+        streak = streak + 1 if f else 0
+        want.append(streak)
+    events = _events(spark, flags)
+    for seconds in (30, 60, 90, 150, 3600):
+        out = alerts.consecutive_filter(events, slice_s=seconds).orderBy("event_id").collect()
+        assert [r["streak"] for r in out] == want
+
+
+def test_correlation_of_odd_columns(spark):
+    """A constant, a linear and a partly missing column, spread over several tasks."""
+    from podwatch.operators.profile import correlation_matrix
+    nan, inf = float("nan"), float("inf")
+    rows = [(float(i), 0.1, 1e9 - 2.0 * i, [None, nan, inf, float(i * i)][i % 4], None) for i in range(40)]
+    df = spark.createDataFrame(rows, "x double, constant double, y double, some double, none double").repartition(5)
+    got = {(r[0], r[1]): r[2] for r in correlation_matrix(df, df.columns).collect()}
+    assert len(got) == 25
+    assert abs(got["x", "y"] + 1) < 1e-12 and got["y", "x"] == got["x", "y"] and abs(got["x", "x"] - 1) < 1e-12
+    assert all(got[p] is None for p in got if "constant" in p or "none" in p)
+    i = [k for k in range(40) if k % 4 == 3]
+    assert abs(got["x", "some"] - np.corrcoef(i, np.square(i))[0, 1]) < 1e-12
+
+
+def test_model_versions_are_reserved_once_and_loaded_when_complete(spark, scratch):
+    from podwatch.sources import models
+    assert models.latest_version(spark, scratch) is None
+    assert [models.reserve_version(spark, scratch) for _ in range(3)] == [1, 2, 3]
+    assert models.latest_version(spark, scratch) is None
+    spark.createDataFrame([("{}",)], "meta string").write.text(f"{scratch}/v2/meta")
+    assert models.latest_version(spark, scratch) == 2
+    assert models.reserve_version(spark, scratch) == 4
