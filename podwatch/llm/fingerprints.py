@@ -39,7 +39,7 @@ def _digits(value: Column, n: int) -> Column:
 
 def _piece_sums(piece: str) -> list[Column]:
     """Aggregates over pieces: their number, then two lanes in each sum, 32 bits apart."""
-    hashes = [F.xxhash64(F.lit(i), F.col(piece)) for i in range(HASHES)]
+    hashes = [F.when(F.col(piece).isNotNull(), F.xxhash64(F.lit(i), F.col(piece))) for i in range(HASHES)]
     pair = F.lit((1 << 32) + 1)
     sums = [F.sum(F.shiftrightunsigned(h, j).bitwiseAND(pair)).alias(f"__sum_{i}_{j}")
             for i, h in enumerate(hashes) for j in range(32)]
@@ -91,11 +91,12 @@ def without(x: Column, y: Column) -> Column:
 
 
 def _by_lane(x: Column, y: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    def value(fingerprint: Column, start: int, size: int) -> Column:
-        return F.conv(F.substring(fingerprint, start, size), 16, 10).cast("long")
+    def digits(start: Column, size: int) -> Column:
+        a, b = (F.conv(F.substr(f, start, F.lit(size)), 16, 10).cast("long") for f in (x, y))
+        return _digits(combine(a, b), size)
 
-    places = [(1, COUNT_DIGITS), *[(i, LANE_DIGITS) for i in LANE_STARTS]]
-    return F.lower(F.concat(*[_digits(combine(value(x, *p), value(y, *p)), p[1]) for p in places]))
+    lanes = F.transform(F.array(*[F.lit(i) for i in LANE_STARTS]), lambda i: digits(i, LANE_DIGITS))
+    return F.lower(F.concat(digits(F.lit(1), COUNT_DIGITS), F.array_join(lanes, "")))
 
 
 def add_fingerprints(rows: DataFrame, texts: dict[str, str], keep: list[str]) -> DataFrame:
@@ -106,9 +107,13 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str], keep: list[str]) ->
     fingerprint of a text without paragraphs is all zeros. Texts are read whole,
     whatever their length, and no rows give no rows.
     """
-    each = F.array(*[F.struct(F.lit(i).alias("which"), pieces(F.col(t)).alias("pieces")) for i, t in enumerate(texts)])
-    split = rows.select(*keep, F.explode(each).alias("__text"))
-    loose = split.select(*keep, F.col("__text.which").alias("__which"), F.explode_outer("__text.pieces").alias("__piece"))
+    def parts(which: int, column: str) -> Column:
+        """The pieces of one column, behind an empty entry that stands for the text itself."""
+        own = F.array(F.struct(F.lit(which).alias("which"), F.lit(None).cast("string").alias("piece")))
+        return F.concat(own, F.transform(pieces(F.col(column)), lambda p: F.struct(F.lit(which).alias("which"), p.alias("piece"))))
+
+    every = F.explode(F.concat(*[parts(i, t) for i, t in enumerate(texts)])).alias("__part")
+    loose = rows.select(*keep, every).select(*keep, F.col("__part.which").alias("__which"), F.col("__part.piece").alias("__piece"))
     prints = (loose.groupBy(*keep, "__which").agg(*_piece_sums("__piece"))
               .select(*keep, "__which", _joined_sums().alias("__print")))
     return prints.groupBy(*keep).agg(*[F.max(F.when(F.col("__which") == i, F.col("__print"))).alias(made)

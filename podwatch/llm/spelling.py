@@ -119,7 +119,7 @@ def _compare_tiles(table: pa.Table) -> pa.RecordBatch:
         starts = np.flatnonzero(np.append(True, tile[rows][1:] != tile[rows][:-1]))
         ends = np.repeat(np.append(starts[1:], len(rows)), np.diff(np.append(starts, len(rows))))
         after = ends - np.arange(len(rows)) - 1  # partners further on in the tile
-        rows, after, some = rows, after, np.cumsum(after)
+        some = np.cumsum(after)
         step = max(1, PAIRS_AT_ONCE * 16 // max(16, width))
         first = 0
         while first < len(rows):
@@ -140,12 +140,12 @@ def _compare_blocks(group: pa.Table) -> pa.Table:
     group = group.combine_chunks()
     words, block = group["word"].to_pylist(), group["block"].to_numpy()
     width, part, found = group["longest"][0].as_py(), group["part"][0].as_py(), []
-    within = block.min() == block.max()
-    one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    i, j = group["i"][0].as_py(), group["j"][0].as_py()
+    one, two = np.flatnonzero(block == i), np.flatnonzero(block == j)
     step = max(1, PAIRS_AT_ONCE * 16 // max(16, width) // max(1, len(two)))
     for start in range(0, len(one), step):
         left, right = (x.ravel() for x in np.meshgrid(one[start:start + step], two, indexing="ij"))
-        if within:
+        if i == j:
             left, right = left[left < right], right[left < right]
         if len(left):
             near = near_pairs(words, width, part, left, right)

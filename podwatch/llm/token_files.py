@@ -47,7 +47,8 @@ class WordEncoder:
         if self._ids(["a b"])[0] != self._ids(["a"])[0] + self._ids(["b"])[0] or self._ids([" "])[0]:
             raise ValueError("the tokenizer must drop white space between words")
 
-        model = json.loads(definition)["model"]
+        parts = json.loads(definition)
+        model, self.added = parts["model"], [t["content"] for t in parts["added_tokens"]]
         suffix = model.get("end_of_word_suffix")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(True), bool)
         if suffix:
@@ -64,9 +65,11 @@ class WordEncoder:
         cut = []
         for word in words:
             core = word.rstrip(CLOSING)
-            if not core[-1:].isalpha():  # the run may begin before its closing part
+            if core != word and not self._normal(core)[-1:].isalpha():  # the run may begin before its closing part
                 core = word
-            cut.append((core.lower() if core.isascii() else core, word[len(core):]))
+            lower = core.lower()
+            plain = core.isascii() and not any(t in lower for t in self.added)  # upper case is no added token
+            cut.append((lower if plain else core, word[len(core):]))
         parts = list({x for pair in cut for x in pair}.difference(self.part))
         letters = [x for x in parts if x.isalpha()] if self.ends_word.any() else []
         for start in range(0, len(letters), 256):
@@ -87,6 +90,11 @@ class WordEncoder:
         if len(self.part) > CACHED_WORDS // 4:
             self.part.clear()
 
+    def _normal(self, word: str) -> str:
+        """The word as the tokenizer splits it; normalising can put a mark behind its last letter."""
+        normalizer = self.tokenizer.normalizer
+        return word if word.isascii() or normalizer is None else normalizer.normalize_str(word)
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
