@@ -33,7 +33,7 @@ from .byte_bpe import byte_letters
 ship_by_value(__name__)
 
 FREQUENT_PAIRS = 1 << 18   # pairs whose counts are sent to every task
-CACHED_LINKS = 1 << 23     # links of known words that a task keeps
+CACHED_LINKS = 1 << 21     # links of known words that a task keeps
 COUNTED_PAIRS = 1 << 21    # different pairs that a task counts before it passes them on
 PRECEDED = re.compile(r"\s ")
 BORDERS = re.compile(r"(?<=\S)(?= )")
