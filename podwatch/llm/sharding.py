@@ -74,12 +74,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     wanted = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = count_matrix([r["count"] for r in sizes], wanted, seed)
     cuts = rows.sparkSession.createDataFrame(
-        [(r["source"], [int(x) for x in np.cumsum(row)]) for r, row in zip(sizes, matrix)], "source int, cuts array<long>")
+        [(r["source"], [int(x) for x in np.cumsum(row)]) for r, row in zip(sizes, matrix)], "__source int, __cuts array<long>")
 
     place = F.col("__place").bitwiseAND((1 << 33) - 1)
     # One row for each partition: small enough to send to every task.
-    sent = (drawn.join(F.broadcast(cuts), source == F.col("source"))
-            .withColumn("shard", F.size(F.filter("cuts", lambda cut: cut <= place))).drop("source", "cuts", "__place"))
+    sent = (drawn.join(F.broadcast(cuts), source == F.col("__source"))
+            .withColumn("shard", F.size(F.filter("__cuts", lambda cut: cut <= place))).drop("__source", "__cuts", "__place"))
     # A shard is permuted in blocks: rows choose a block at random and are ordered at random within it.
     blocks = total // shards // BLOCK_ROWS + 1
     sent = (sent.withColumn("__order", F.xxhash64(F.lit(seed + 1), "__row"))

@@ -74,3 +74,11 @@ def test_likeness_estimates_what_texts_share(spark):
     for value, want in zip(near, [1, 2 / 3, 2 / 3, 300 / 351, 0, 0, 1]):
         assert abs(value - want) < 0.2
     assert near[0] == near[6] == 1 and near[4] == 0
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    from podwatch.llm.sharding import shuffle_into_shards
+    rows = spark.range(100).select("id", *[F.col("id").alias(c) for c in ("source", "cuts", "count", "place")])
+    got = shuffle_into_shards(rows, 3).collect()
+    assert sorted((r["source"], r["cuts"]) for r in got) == [(i, i) for i in range(100)]
+    assert sorted((r["shard"], r["slot"]) for r in got) == [(s, i) for s, n in enumerate((34, 33, 33)) for i in range(n)]
