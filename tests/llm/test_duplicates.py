@@ -119,7 +119,7 @@ def test_similar_lines_share_a_bucket():
             other[rng.randrange(len(other))] = "#"
         if similarity(line, "".join(other)) >= 0.8:
             pairs += 1
-            keys = band_keys([line, "".join(other)])
+            keys = band_keys([line, "".join(other)])[0]
             shared += bool((keys[0] == keys[1]).any())
     assert shared / pairs > 0.99
 
