@@ -1,10 +1,11 @@
 """Find benchmark items in documents by greedy string tiling.
 
-Words shared in runs of ``MIN_WORDS`` are the seeds. For each document and item
-that share one, the longest common runs are marked again and again, each word at
-most once, until none of ``MIN_WORDS`` is left. The marked share of the item is
-its coverage; as the order of the runs plays no part, reordered passages are
-found as well.
+Words shared in runs of ``MIN_WORDS`` are the seeds. A seed whose preceding words
+differ begins a common run, and running Karp-Rabin hashes tell how far the run goes;
+so a run takes one entry however long it is. For each document and item the longest
+common run is marked again and again, each word at most once, until none of
+``MIN_WORDS`` is left. The marked share of the item is its coverage; as the order of
+the runs plays no part, reordered passages are found as well.
 """
 
 from __future__ import annotations
@@ -36,39 +37,95 @@ def window_hashes(words: np.ndarray, size: int = MIN_WORDS) -> np.ndarray:
     return h
 
 
+def running_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the first 0, 1, 2, ... words; the difference of two tells what stands between them."""
+    return np.append(np.uint64(0), np.cumsum(words.astype(np.uint64) * powers(len(words))))
+
+
+def powers(size: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(max(0, size - 1), FACTOR)))[:size]
+
+
 def build_index(items: list[tuple[object, str]]) -> dict:
-    """Word numbers (from 1), the items' words, and the places of every seed, ordered by hash."""
+    """Word numbers (from 1), the items' words, and the places of every seed.
+
+    Places are ordered by seed and then by the word before the seed (0 at the start
+    of an item): ``order = number of the seed * width + word``.
+    """
     vocabulary: dict[str, int] = {}
     words = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((t or "").lower())], np.int64)
              for _, t in items]
     hashes = [window_hashes(w) for w in words]
-    seeds = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+    seeds, number = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
+    before = np.concatenate([np.zeros(0, np.int64), *[np.append(0, w)[:len(h)] for w, h in zip(words, hashes)]])
+    width = len(vocabulary) + 2
+    key = number * width + before
+    order = np.argsort(key, kind="stable")
     owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
-    place = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, np.int64)
-    order = np.argsort(seeds, kind="stable")
-    return {"keys": [k for k, _ in items], "vocabulary": vocabulary, "words": words, "seeds": seeds[order],
-            "owner": owner[order], "place": place[order].astype(np.int64)}
-
-
-def covered_words(item: np.ndarray, text: np.ndarray, in_item: np.ndarray, in_text: np.ndarray) -> int:
-    """Words of ``item`` covered by tiles. Seeds start at ``in_item[i]`` and ``in_text[i]``."""
-    marked, used, covered = np.zeros(len(item), bool), np.zeros(len(text), bool), 0
-    # Seeds that follow each other on a diagonal are one common run.
-    order = np.lexsort((in_item, in_text - in_item))
-    p, d = in_item[order], in_text[order]
-    while len(p):
-        first = np.flatnonzero(np.append(True, (np.diff(p) != 1) | (np.diff(d) != 1)))
-        length = np.diff(np.append(first, len(p))) + MIN_WORDS - 1
-        for i in first[length == length.max()]:
-            run = slice(p[i], p[i] + length.max()), slice(d[i], d[i] + length.max())
-            if not marked[run[0]].any() and not used[run[1]].any():
-                marked[run[0]] = used[run[1]] = True
-                covered += int(length.max())
-        # A seed is free while none of its words is marked on either side.
-        a, b = np.append(0, np.cumsum(marked)), np.append(0, np.cumsum(used))
-        free = (a[p + MIN_WORDS] == a[p]) & (b[d + MIN_WORDS] == b[d])
-        p, d = p[free], d[free]
-    return covered
+    place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(h)) for h in hashes]])
+    return {"keys": [k for k, _ in items], "vocabulary": vocabulary, "words": words, "seeds": seeds, "width": width,
+            "order": key[order], "owner": owner[order], "place": place[order]}
+
+
+def run_lengths(item: np.ndarray, text: np.ndarray, text_hashes: np.ndarray, factors: np.ndarray,
+                p: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """How many words from ``item[p[i]]`` on equal those from ``text[d[i]]`` on, by their hashes."""
+    item_hashes, length = running_hashes(item), np.zeros(len(p), np.int64)
+    longest = np.minimum(len(item) - p, len(text) - d)
+    step = 1 << int(longest.max()).bit_length()
+    while step := step >> 1:
+        longer = np.minimum(length + step, longest)
+        a = (item_hashes[p + longer] - item_hashes[p]) * factors[d]
+        b = (text_hashes[d + longer] - text_hashes[d]) * factors[p]
+        length = np.where((length + step <= longest) & (a == b), longer, length)
+    return length
+
+
+def covered_words(item: np.ndarray, text: np.ndarray, p: np.ndarray, d: np.ndarray, length: np.ndarray) -> int:
+    """Words of ``item`` covered by tiles, given all common runs. Of equally long runs the earliest in the text,
+    seen from the item, goes first."""
+    covered = 0
+    while True:
+        enough = length >= MIN_WORDS
+        p, d, length = p[enough], d[enough], length[enough]
+        if not len(p):
+            return covered
+        longest = np.flatnonzero(length == length.max())
+        i = longest[np.lexsort((p[longest], (d - p)[longest]))[0]]
+        start, at, size = int(p[i]), int(d[i]), int(length[i])
+        differs = np.flatnonzero(item[start:start + size] != text[at:at + size])
+        if len(differs):  # equal hashes of different words
+            length[i] = differs[0]
+            continue
+        covered += size
+        # What is left of every run before and behind the marked words, in the item and then in the text.
+        for side, first in ((0, start), (1, at)):
+            own = (p, d)[side]
+            low, high = np.clip(first - own, 0, length), np.clip(first + size - own, 0, length)
+            hit = high > low
+            rest = hit & (length - high >= MIN_WORDS)
+            p, d, length = (np.append(p, (p + high)[rest]), np.append(d, (d + high)[rest]),
+                            np.append(np.where(hit, low, length), (length - high)[rest]))
+
+
+def _common_starts(words: np.ndarray, index: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the text and in the index at which a common run begins."""
+    known = np.append(0, np.cumsum(words > 0))
+    at = np.flatnonzero(known[MIN_WORDS:] - known[:-MIN_WORDS] == MIN_WORDS)
+    hashes = np.zeros(len(at), np.uint64)
+    for i in range(MIN_WORDS):
+        hashes = hashes * FACTOR + words[at + i].astype(np.uint64)
+    number = np.minimum(np.searchsorted(index["seeds"], hashes), len(index["seeds"]) - 1)
+    shared = index["seeds"][number] == hashes
+    at, number = at[shared], number[shared] * index["width"]
+    before = np.where(at > 0, words[at - 1], 0)
+    before[before == 0] = index["width"] - 1  # the start of the text or a word that no item has
+    # All places of the seed but those behind the same word: there the run began earlier.
+    low, same, other, high = (np.searchsorted(index["order"], x) for x in
+                              (number, number + before, number + before + 1, number + index["width"]))
+    first, count = np.concatenate([low, other]), np.concatenate([same - low, high - other])
+    hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(np.tile(at, 2), count), hit
 
 
 def leaks_in(text: str | None, index: dict, coverage: float = COVERAGE) -> list[dict]:
@@ -77,26 +134,21 @@ def leaks_in(text: str | None, index: dict, coverage: float = COVERAGE) -> list[
     words = np.fromiter(map(index["vocabulary"].get, found, repeat(0)), np.int64, len(found))
     if len(words) < MIN_WORDS or not len(index["seeds"]):
         return []
-    known = np.append(0, np.cumsum(words > 0))
-    at = np.flatnonzero(known[MIN_WORDS:] - known[:-MIN_WORDS] == MIN_WORDS)
-    if not len(at):
-        return []
-    hashes = np.zeros(len(at), np.uint64)
-    for i in range(MIN_WORDS):
-        hashes = hashes * FACTOR + words[at + i].astype(np.uint64)
-    low = np.searchsorted(index["seeds"], hashes, "left")
-    count = np.searchsorted(index["seeds"], hashes, "right") - low
-    if not count.any():
+    in_text, hit = _common_starts(words, index)
+    if not len(hit):
         return []
-    in_text = np.repeat(at, count)
-    hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(in_text))
-    owner, in_item = index["owner"][hit], index["place"][hit]
+    owner = index["owner"][hit]
+    order = np.argsort(owner, kind="stable")
+    borders = np.flatnonzero(np.diff(owner[order])) + 1
+    hashes, factors = running_hashes(words), powers(max(len(words), max(map(len, index["words"]))))
     result = []
-    for i in np.unique(owner):
-        item, mine = index["words"][i], owner == i
-        p, d = in_item[mine], in_text[mine]
-        same = (item[p[:, None] + np.arange(MIN_WORDS)] == words[d[:, None] + np.arange(MIN_WORDS)]).all(1)
-        share = covered_words(item, words, p[same], d[same]) / len(item)
+    for mine in np.split(order, borders):
+        i = owner[mine[0]]
+        item, p, d = index["words"][i], index["place"][hit[mine]], in_text[mine]
+        length = run_lengths(item, words, hashes, factors, p, d)
+        if length.sum() < coverage * len(item):
+            continue
+        share = covered_words(item, words, p, d, length) / len(item)
         if share >= coverage:
             result.append({"item": index["keys"][i], "coverage": share})
     return sorted(result, key=lambda r: (-r["coverage"], r["item"] is None, r["item"]))
@@ -109,7 +161,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_k
     The benchmark is a set of queries held against all documents. It is read in
     blocks of about ``BLOCK_CHARS`` characters, each sent to the tasks in turn, so
     that a benchmark of any size fits. Null and empty texts and items of fewer than
-    ``MIN_WORDS`` words leak nothing. Repeated items are reported each. Rows are
+    ``MIN_WORDS`` words leak nothing. Very long texts are searched whole; beside the text itself, memory
+    grows with the number of common runs, not with their length. Repeated items are reported each. Rows are
     neither dropped nor merged; a column ``leaks`` is replaced.
     """
     items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).cast("string").alias("text"))

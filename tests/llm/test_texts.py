@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podwatch.llm.byte_bpe import encode_text
-from podwatch.llm.decontaminate import find_leaks
+from podwatch.llm.decontaminate import MIN_WORDS, build_index, find_leaks, leaks_in
 from podwatch.llm.html_text import extract_text, main_text
 from podwatch.llm.language import identify_language, reference_texts, suffix_automaton
 from podwatch.llm.queries import url_verdicts
@@ -158,6 +159,47 @@ def test_leaks(spark):
     assert {r["doc_id"]: [x["item"] for x in r["leaks"]] for r in got} == {0: [3], 1: [], 2: [4], 3: [], 4: [], 5: [], 6: []}
 
 
+def plain_coverage(item, text):
+    """Words of the item that greedy string tiling marks, by comparing every place with every other."""
+    free_a, free_b = [True] * len(item), [True] * len(text)
+    while True:
+        best = (MIN_WORDS - 1, 0, 0)
+        for p in range(len(item)):
+            for d in range(len(text)):
+                n = 0
+                while p + n < len(item) and d + n < len(text) and item[p + n] == text[d + n] and free_a[p + n] and free_b[d + n]:
+                    n += 1
+                if n >= MIN_WORDS:
+                    best = max(best, (n, p - d, -p))
+        if best[0] < MIN_WORDS:
+            return free_a.count(False)
+        n, shift, p = best[0], best[1], -best[2]
+        free_a[p:p + n] = free_b[p - shift:p - shift + n] = [False] * n
+
+
+def test_tiling_equals_brute_force():
+    rng = random.Random(12)
+    for case in range(60):
+        letters = "ab" if case % 2 else "abcdefgh"
+        items = [[rng.choice(letters) for _ in range(rng.randint(3, 30))] for _ in range(4)]
+        text = [rng.choice(letters + "z") for _ in range(rng.randint(0, 20))]
+        for item in items:  # parts of the items in another order
+            cut = rng.randrange(len(item))
+            text += item[cut:] + ["z"] * rng.randint(0, 1) + item[:cut]
+        found = leaks_in(" ".join(text), build_index([(i, " ".join(x)) for i, x in enumerate(items)]), 0.2)
+        want = {i: plain_coverage(x, text) / len(x) for i, x in enumerate(items)}
+        assert {r["item"]: r["coverage"] for r in found} == {i: c for i, c in want.items() if c >= 0.2}
+
+
+def test_tiling_of_a_word_repeated_many_times_stays_small():
+    index, text = build_index([(1, "a " * 500), (2, "b a " * 200)]), "a " * 40_000 + "b a " * 20_000
+    tracemalloc.start()
+    found = leaks_in(text, index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["item"] for r in found] == [1, 2] and peak < 100e6
+
+
 def test_byte_bpe_equals_the_library(spark):
     from tokenizers import Tokenizer
     definition = tokenizer("byte_bpe_50k.json")
@@ -198,12 +240,14 @@ def test_top_scores_equal_brute_force(spark):
     vectors += [(1000 + i, vectors[0][1]) for i in range(60)]  # many ties
     odd = [(2000, None), (2001, [1.0, None]), (2002, [float("nan")] * 12), (2003, []), (None, vectors[1][1])]
     got = exact_top_k(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
-    whole = {i: np.floor(256 * np.array(v)) for i, v in vectors}
+    whole = {i: np.floor(256 * np.array(v)) for i, v in vectors} | {2003: np.zeros(12)}
     want = set()
     for q in (i for i in whole if i % 50 == 0):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
-    assert {tuple(r) for r in got.collect()} == want
+    rows = got.collect()
+    assert {tuple(r)[:4] for r in rows} == want and len(rows) == len(want)
+    assert all(5 <= r["n_resolved"] < len(whole) // 2 for r in rows)
 
 
 def test_queries_that_share_an_id_are_ranked_apart(spark):
@@ -211,7 +255,7 @@ def test_queries_that_share_an_id_are_ranked_apart(spark):
     got = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
     up = [(n + 1, 8 - n, 4096 * (8 - n)) for n in range(5)]
     down = [(n + 1, n + 1, -4096 * (n + 1)) for n in range(5)]
-    assert sorted(tuple(r)[1:] for r in got) == sorted(up + up + down)
+    assert sorted(tuple(r)[1:4] for r in got) == sorted(up + up + down)
 
 
 def test_shards(spark):
