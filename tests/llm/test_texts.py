@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tracemalloc
 from zlib import crc32
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from podwatch.llm.byte_bpe import encode_text
 from podwatch.llm.decontaminate import MIN_WORDS, build_index, find_leaks, leaks_in
 from podwatch.llm.html_text import extract_text, main_text
-from podwatch.llm.language import identify_language, reference_texts, suffix_automaton
+from podwatch.llm.language import SEGMENT, build_parser, identify_language, phrase_costs, reference_texts, suffix_automaton
 from podwatch.llm.queries import url_verdicts
 from podwatch.llm.sharding import count_matrix, shuffle_into_shards
 from podwatch.llm.token_files import canonical_codes, code_lengths, store_corpus
@@ -45,6 +46,47 @@ def test_automaton_accepts_exactly_the_substrings():
         assert (state is not None) == (word in parts)
 
 
+def plain_phrases(text, reference):
+    """Longest phrases of the text that stand in the reference, cut at every segment's end."""
+    def clean(t):
+        return re.sub(r"[\W\d_]+", " ", t.lower())
+    text, reference, n = clean(" " + text).rstrip(), clean(reference), 0
+    for start in range(0, len(text), SEGMENT):
+        part, at = text[start:start + SEGMENT], 0
+        while at < len(part):
+            end = at + 1
+            while end < len(part) and part[at:end + 1] in reference:
+                end += 1
+            at, n = end, n + (1 if part[at] in reference else 2)
+    return n, len(text)
+
+
+def test_phrase_costs_equal_brute_force():
+    rng = random.Random(11)
+    many = [chr(0x4E00 + i) for i in range(3000)]  # more letters than any alphabet has
+    alphabets = [many[:1500], many[1500:], list("abcde  .7"), list("abcxyz ,")]
+    texts = {str(i): "".join(rng.choices(a, k=4000)) for i, a in enumerate(alphabets)}
+    parser = build_parser(texts)
+    samples = ["".join(rng.choices(alphabets[i % 4], k=rng.randint(1, 700))) for i in range(40)]
+    samples += [texts["2"][100:900], "\u0436" * 300 + "abc", "a", "".join(rng.choices(many, k=50))]
+    costs, letters = phrase_costs(samples, parser)
+    for text, row, has_letter in zip(samples, costs, letters):
+        assert has_letter == any(c.isalpha() for c in text)
+        for got, reference, bits in zip(row, texts.values(), parser["bits"]):
+            phrases, size = plain_phrases(text, reference)
+            assert got == pytest.approx(phrases * bits / size)
+    rare = ["".join(rng.choices(alphabets[i % 2], k=10)) for i in range(300)]
+    assert (np.argmin(phrase_costs(rare, parser)[0], 1) == np.arange(300) % 2).mean() > 0.98
+
+
+def test_references_are_whole_texts(spark):
+    rows = [("fr", f"phrase {chr(97 + i)} " * (i + 1)) for i in range(20)] + [("en", "long " * 9000), ("en", "longer " * 9000)]
+    found = reference_texts(spark.createDataFrame(rows, "lang string, text string"), chars=600)
+    assert found["en"] == "long " * 9000
+    parts = found["fr"].split("\n")
+    assert set(parts) == {t for _, t in rows[:len(parts)]} and 540 < sum(map(len, parts)) <= 600
+
+
 def test_language_of_held_out_documents(spark):
     folder = os.environ.get("TEST_DATA_DIR")
     if not folder:
