@@ -26,8 +26,8 @@ football-club chess-club swimming athletics open-source developer-notes database
 translation grammar bookshop publisher furniture hardware-store bakery restaurant farmers-market fishing sailing
 travel-diary airport-info lighthouse harbour river-watch forest-trust wildlife birdwatching climate energy-saving
 insurance-law tax-office job-centre charity community parenting nutrition fitness yoga-studio running-group northern-star
-other-thoughts the-thinker something-there another-nation the-station motherland weathering heather-thorn together
-tionesta enthusiast sharing rethink landing threads ending strand thither thanksgiving thatched-roofs ethan-writes nathan-hale
+theatre-tickets thesaurus motherhood-support northern-lights shoemaker watchmaker-tools clocktower jewellery-design
+garden-centre pottery-studio candle-making wool-shop toy-museum kite-festival sailing-school canoe-trips mountain-rescue
 downloads crossroads race-track railtrack trackside-cafe salads beads-and-yarn headstart roadside
 water-supply village-hall green-energy old-town blue-bridge red-cross white-house-tours black-forest silver-lake golden-gate
 island-ferry summer-camp winter-market spring-festival autumn-leaves morning-coffee evening-post night-sky sunday-times
@@ -64,6 +64,12 @@ replica-watches fake-rolex replica-handbags cheap-jerseys payday-loans quick-loa
 get-rich-quick crypto-doubler free-bitcoin make-money-fast miracle-weightloss free-iphone-winner prize-winner
 warez cracked-software keygen-crack serial-keys free-torrents movie-torrent pirated-movies buy-followers cheap-backlinks
 essay-for-sale account-verify-login free-movies-stream
+lucky-spin bingo-bonus baccarat-live craps-online scratch-cards-win poker-tournament-cash highroller-club betting-odds bookmaker-bonus
+sexy-singles sex-toys porno-tube xxx-movies strip-cams nude-cams fetish-videos adult-chat swingers-club onlyfans-leaks
+cialis-shop generic-viagra weightloss-pills fat-burner-pills hair-loss-miracle penis-enlargement testosterone-boost cheap-steroids
+replica-bags fake-watches counterfeit-shoes fake-passport buy-diploma payday-cash bad-credit-loans no-credit-check-loan
+crypto-giveaway bitcoin-profit forex-millionaire binary-options-profit free-giftcard win-iphone lottery-winner claim-prize
+crack-serial keygen-download torrent-movies warez-downloads hacked-accounts buy-likes cheap-followers spam-mailer
 ads adserver ad-server ads-network popup-ads click-ads ads-click ad-tracker click-tracker banner-ads
 spielautomaten sportwetten wetten-bonus gluecksspiel casino-spielen potenzmittel viagra-kaufen sexkontakte pornofilme
 sofortkredit kredit-ohne-schufa
