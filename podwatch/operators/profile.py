@@ -1,8 +1,8 @@
 """Profiles of labelled runs: label counts, per-label statistics, correlations, spans.
 
-All statistics are single-pass aggregates with map-side partial aggregation;
-only the exact quartiles keep the distinct values of a group (use the
-``approx`` variants, which merge fixed-size sketches, for very large groups).
+All statistics are single-pass aggregates with map-side partial aggregation, but
+for the exact quartiles, which take a fixed number of passes (the ``approx``
+variants merge fixed-size sketches in one).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .._shipping import ship_by_value
 from ..functions.scalar import is_finite
-from . import ordered
+from .radix import radix_quantiles
 
 ship_by_value(__name__)
 
@@ -52,9 +52,11 @@ def describe_by_label(runs: DataFrame, features: Sequence[str], label_col: str =
     if approx:
         stats = stats.select("*", *[F.col("q")[i].alias(f"q{i}") for i in range(3)]).drop("q")
     else:
-        finite = long.select(label_col, "feature", v.alias("value"))
-        q = ordered.exact_quantiles(finite, "value", probs, [label_col, "feature"]).drop("n")
-        stats = stats.join(q, [label_col, "feature"], "left")
+        finite = runs.select(label_col, *[F.when(is_finite(c), F.col(c)).alias(c) for c in features])
+        q = radix_quantiles(finite, features, probs, label_col).drop("n") \
+            .withColumnsRenamed({label_col: "_label", "feature": "_feature"})
+        same = F.col(label_col).eqNullSafe(F.col("_label")) & (F.col("feature") == F.col("_feature"))
+        stats = stats.join(q, same, "left").drop("_label", "_feature")
     r = lambda c: F.bround(c, digits)
     return stats.select(label_col, "feature", "count", r(F.col("mean")).alias("mean"),
                         r(F.col("std")).alias("std"), r(F.col("min")).alias("min"),

@@ -2,7 +2,7 @@
 
 Fitted on normal training rows only. Quartiles interpolate linearly between
 order statistics; a zero IQR is replaced by 1 so a constant feature is only
-centred. The fit is one global aggregate (an approximate sketch on request).
+centred. Approximate sketches are used on request.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from . import ordered
+from .radix import radix_quantiles
 
 
 def robust_scaler_fit(df: DataFrame, features: Sequence[str], approx: bool = False,
                       accuracy: int = 10000) -> DataFrame:
     """``feature, position, q1, median, q3, iqr, scale``; no rows for empty input.
 
-    Exact quartiles use the distributed order-statistic selection of
-    :func:`ordered.exact_quantiles`; ``approx`` merges fixed-size sketches.
+    Exact quartiles of all features come from the same few passes of
+    :func:`radix_quantiles`; ``approx`` merges fixed-size sketches.
     """
     probs = [0.25, 0.5, 0.75]
     feats = list(features)
@@ -32,8 +32,7 @@ def robust_scaler_fit(df: DataFrame, features: Sequence[str], approx: bool = Fal
                                      F.col(f"q{i}")[2].alias("c")) for i, c in enumerate(feats)])
         fit = row.filter(F.col("_n") > 0).select(F.explode(entries).alias("e")).select("e.*")
     else:
-        long = df.unpivot([], feats, "feature", "value")
-        q = ordered.exact_quantiles(long, "value", probs, ["feature"], prefix="q")
+        q = radix_quantiles(df, feats, probs)
         pos = F.lit(None).cast("int")
         for i, c in enumerate(feats):
             pos = F.when(F.col("feature") == c, F.lit(i + 1)).otherwise(pos)
