@@ -7,11 +7,11 @@ joins verified lines into components. Of each component, and of each group of
 equal lines, the occurrence with the smallest (key, line number) stays.
 
 Most lines that share a bucket are not alike. One bit of every MinHash value is kept as
-a sketch of the line; by their sketches, lines without a partner leave the bucket
-before any text is moved.
+a sketch of the line. In small buckets, which are nearly all, the sketches tell which
+pairs are worth comparing before any text is moved.
 
-A bucket of m lines is not expanded into its m * m pairs. Its members are first
-compared with its smallest line. Jaccard distance obeys the triangle inequality,
+A large bucket of m lines is not expanded into its m * m pairs. Lines without a partner by
+their sketches leave it, and the others are first compared with its smallest line. Jaccard distance obeys the triangle inequality,
 so a further pair can only be similar when both lie about as far from that line;
 of those pairs only the ones whose lines are not joined yet are compared, block by
 block within a task.
@@ -20,6 +20,7 @@ block within a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -39,9 +40,11 @@ SIMILARITY = 0.8
 SHINGLE = 4      # characters, a power of two; short, so that one changed character leaves a line of 40 similar
 BANDS, ROWS = 21, 6  # finds 99.8 % of the pairs with similarity 0.8, and more of closer ones
 FILTER_BITS = 25
+PAIRED_LINES = 32  # largest bucket of which single pairs are listed
 BLOCK_LINES = 1000
-# Lines of similarity 0.8 differ in 13 of their 126 sketch bits, with a standard deviation of 3.4.
-SKETCH_DISTANCE = 38
+# Lines of similarity 0.8 differ in 13 of their 126 sketch bits, and one pair in a million in more than 30.
+SKETCH_DISTANCE = 30
+TURNS = 3  # the bands are sorted into buckets in so many turns, of which only one takes disk for its shuffle
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(1 << 20, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 MIXERS = _draw.integers(1 << 40, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
@@ -131,41 +134,62 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "line long, s0 long, s1 long, buckets array<long>")
 
 
-def _met(signed: DataFrame, folder: str) -> DataFrame:
-    """Rows (bucket, line, pivot): lines that share a bucket with one of a near sketch, but for its smallest line, the pivot."""
+def _candidates(signed: DataFrame, folder: str) -> DataFrame:
+    """Pairs (line, other) with near sketches from small buckets, and the lines of large buckets.
+
+    Lines of large buckets come as (bucket, line, s0, s1) without ``other``, if a near sketch shares their bucket.
+    """
     bucket = Window.partitionBy("bucket")
-    shared = (signed.select(F.explode("buckets").alias("bucket"), "line")
-              .withColumn("low", F.min("line").over(bucket)).withColumn("high", F.max("line").over(bucket))
-              .filter("low < high").select("bucket", "line").distinct())
-    shared = written(shared, f"{folder}/shared")
+    found = []
+    for turn in range(TURNS):
+        some = F.slice("buckets", turn * BANDS // TURNS + 1, (turn + 1) * BANDS // TURNS - turn * BANDS // TURNS)
+        shared = (signed.select(F.explode(some).alias("bucket"), "line")
+                  .withColumn("low", F.min("line").over(bucket)).withColumn("high", F.max("line").over(bucket))
+                  .filter("low < high").select("bucket", "line").distinct())
+        found.append(written(shared, f"{folder}/shared-{turn}"))
     sketches = signed.groupBy("line").agg(F.first("s0").alias("s0"), F.first("s1").alias("s1"))
-    near = (shared.join(sketches, "line").select("bucket", "line", "s0", "s1")
-            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_with_partner, "bucket long, line long"))
-    return (near.withColumn("pivot", F.min("line").over(bucket)).filter(F.col("line") != F.col("pivot"))
-            .select("bucket", "line", "pivot"))
+    return (reduce(DataFrame.union, found).join(sketches, "line").select("bucket", "line", "s0", "s1")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_partners, "bucket long, line long, s0 long, s1 long, other long"))
+
+
+def sketch_distance(s0: np.ndarray, s1: np.ndarray, t0: np.ndarray, t1: np.ndarray) -> np.ndarray:
+    """Number of bits in which the sketches (s0, s1) and (t0, t1) differ."""
+    return np.bitwise_count((s0 ^ t0).view(np.uint64)) + np.bitwise_count((s1 ^ t1).view(np.uint64))
 
 
-def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out lines whose sketch is far from all others of their bucket; buckets are in a row.
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the sketches within each bucket; buckets are in a row.
 
     Buckets beyond ``BLOCK_LINES``, or cut by the end of a batch, pass whole.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        bucket, s0, s1 = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 2, 3))
+        bucket, line, s0, s1 = (batch.column(i).to_numpy() for i in range(4))
         starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         size = np.diff(np.append(starts, len(bucket)))
         place = np.arange(len(bucket)) - np.repeat(starts, size)
         keep = np.repeat(size > BLOCK_LINES, size)
         keep[:size[0]] = keep[len(bucket) - size[-1]:] = True
-        for step in range(1, min(int(size.max()), BLOCK_LINES)):
-            later = np.flatnonzero(place >= step)  # compared with the line ``step`` rows before
-            later = later[~(keep[later] & keep[later - step])]
-            far = np.bitwise_count(s0[later] ^ s0[later - step]) + np.bitwise_count(s1[later] ^ s1[later - step])
-            hit = later[far <= SKETCH_DISTANCE]
+        paired = np.repeat(size <= PAIRED_LINES, size)
+        later, pairs = np.flatnonzero(~keep), []
+        for step in range(1, BLOCK_LINES):
+            later = later[place[later] >= step]  # compared with the line ``step`` rows before
+            if not len(later):
+                break
+            new = later[~(keep[later] & keep[later - step])]
+            hit = new[sketch_distance(s0[new], s1[new], s0[new - step], s1[new - step]) <= SKETCH_DISTANCE]
+            pairs.append(np.stack([hit, hit - step])[:, paired[hit]])
+            hit = hit[~paired[hit]]
             keep[hit] = keep[hit - step] = True
-        yield batch.select([0, 1]).filter(pa.array(keep))
+        rest = batch.filter(pa.array(keep))
+        yield pa.RecordBatch.from_arrays([*rest.columns, pa.nulls(rest.num_rows, pa.int64())], names=[*rest.schema.names, "other"])
+        if pairs:
+            a, b = np.concatenate(pairs, 1)
+            none = pa.nulls(len(a), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, pa.array(line[a]), none, none, pa.array(line[b])],
+                                             names=["bucket", "line", "s0", "s1", "other"])
 
 
 def _bitmap(ids: DataFrame, column: str) -> DataFrame:
@@ -243,22 +267,23 @@ def _links_between(members: DataFrame, texts: DataFrame) -> DataFrame:
               .withColumn("last", F.max("block").over(bucket))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
               .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                      "block", "line", "near", "component"))
+                      "block", "line", "s0", "s1", "near", "component"))
 
     def compare(group: pa.Table) -> pa.Table:
-        line, near, component, block = (group[c].to_numpy() for c in ("line", "near", "component", "block"))
-        codes = [shingle_codes(t) for t in group["text"].to_pylist()]
-        size, component = np.array([len(c) for c in codes]), component.copy()
+        line, s0, s1, near, component, block = (
+            group[c].to_numpy() for c in ("line", "s0", "s1", "near", "component", "block"))
+        codes = lru_cache(None)(lambda k: shingle_codes(group["text"][k].as_py()))
+        component = component.copy()
         within = block.min() == block.max()
         found = []
         for k in range(len(line) - 1):
             rest = slice(k + 1, None)
-            # Neither distances from the pivot nor sizes of similar lines are far apart.
+            # Neither distances from the pivot nor sketches of similar lines are far apart.
             near_enough = (np.abs(near[rest] - near[k]) <= 1 - SIMILARITY + 1e-9) & (
-                np.minimum(size[rest], size[k]) >= SIMILARITY * np.maximum(size[rest], size[k]))
+                sketch_distance(s0[rest], s1[rest], s0[k], s1[k]) <= SKETCH_DISTANCE)
             for m in (np.flatnonzero(near_enough & (component[rest] != component[k])) + k + 1).tolist():
                 if (component[m] != component[k] and (within or block[m] != block[k])
-                        and similarity(codes[k], codes[m]) >= SIMILARITY):
+                        and similarity(codes(k), codes(m)) >= SIMILARITY):
                     found.append((line[k], line[m]))
                     component[component == component[m]] = component[k]
         pairs = np.array(found, np.int64).reshape(-1, 2)
@@ -282,21 +307,25 @@ def deduplicate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text")
     slim = source.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
 
     bucket = Window.partitionBy("bucket")
-    met = written(_met(written(_signed(slim), f"{folder}/signed"), folder), f"{folder}/met")
-    lines = written(_occurrences(slim, met.select("line").union(met.select("pivot"))), f"{folder}/lines")
+    found = written(_candidates(written(_signed(slim), f"{folder}/signed"), folder), f"{folder}/candidates")
+    pairs = found.filter("other is not null")
+    lines = written(_occurrences(slim, found.select("line").union(pairs.select("other"))), f"{folder}/lines")
     texts = lines.filter("text is not null").groupBy("line").agg(F.min("text").alias("text"))
 
-    close = written(_verified(met.select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), texts),
-                    f"{folder}/close")
+    # The smallest line of a large bucket is its pivot.
+    met = found.filter("other is null").drop("other").withColumn("pivot", F.min("line").over(bucket)).filter("line != pivot")
+    compared = (pairs.select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b"))
+                .union(met.select("line", "pivot")).distinct())
+    close = written(_verified(compared, texts), f"{folder}/close")
     links = close.filter(F.col("similarity") >= SIMILARITY).select("a", "b")
     groups = written(connected_components(links, "a", "b"), f"{folder}/groups")
 
-    # Members of a bucket that may still resemble each other: apart so far, and about as far from the pivot.
-    members = (met.distinct().join(close.toDF("line", "pivot", "near"), ["line", "pivot"])
+    # Members of a large bucket that may still resemble each other: apart so far, and about as far from the pivot.
+    members = (met.join(close.toDF("line", "pivot", "near"), ["line", "pivot"])
                .join(groups.toDF("line", "component"), "line", "left")
-               .select("bucket", "line", "near", F.coalesce("component", "line").alias("component")))
+               .select("bucket", "line", "s0", "s1", "near", F.coalesce("component", "line").alias("component")))
     members = (members.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-               .filter("low < high").select("bucket", "line", "near", "component"))
+               .filter("low < high").drop("low", "high"))
     more = _links_between(members, texts)
     groups = connected_components(groups.toDF("a", "b").union(written(more, f"{folder}/links")), "a", "b")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from podwatch.llm.components import connected_components
-from podwatch.llm.line_dedup import SHINGLE, band_keys, deduplicate_lines, shingle_codes
+from podwatch.llm.line_dedup import PAIRED_LINES, SHINGLE, _partners, band_keys, deduplicate_lines, shingle_codes
 from podwatch.llm.line_dedup import similarity as code_similarity
 from podwatch.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
@@ -181,3 +183,17 @@ def test_large_group_of_similar_lines_leaves_one(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(
         F.lit(base[:150]), (F.col("id") % 1500).cast("string"), F.lit(base[150:])).alias("text"))
     assert deduplicate_lines(docs).agg(F.sum("n_kept")).first()[0] == 1
+
+
+def test_small_buckets_list_pairs_and_large_ones_their_lines():
+    size = PAIRED_LINES + 8
+    # Invented sketches: buckets 1 and 5 are cut by the batch, 2 has one near pair, 3 is large and has one near pair.
+    bucket = [1, 2, 2, 2] + [3] * size + [5]
+    far = np.random.default_rng(3).integers(-1 << 62, 1 << 62, (2, len(bucket)))
+    far[:, 2] = far[:, 1] ^ 5
+    far[:, 10] = far[:, 20] ^ 9
+    batch = pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(range(len(bucket))), *map(pa.array, far)],
+                                       names=["bucket", "line", "s0", "s1"])
+    rows = pa.Table.from_batches(_partners([batch])).to_pylist()
+    assert [(r["line"], r["other"]) for r in rows if r["other"] is not None] == [(2, 1)]
+    assert [(r["bucket"], r["line"]) for r in rows if r["other"] is None] == [(1, 0), (3, 10), (3, 20), (5, len(bucket) - 1)]
