@@ -349,3 +349,14 @@ def test_model_versions_are_reserved_once_and_loaded_when_complete(spark, scratc
     spark.createDataFrame([("{}",)], "meta string").write.text(f"{scratch}/v2/meta")
     assert models.latest_version(spark, scratch) == 2
     assert models.reserve_version(spark, scratch) == 4
+
+
+def test_more_samples_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(series, "SAMPLES_PER_TASK", 100)
+    start = datetime(2026, 3, 2, 8, tzinfo=timezone.utc)
+    samples = spark.range(4000).select(
+        F.lit("made_up_metric").alias("metric"), F.create_map(F.lit("pod"), (F.col("id") % 400).cast("string")).alias("labels"),
+        (F.lit(start) + F.make_dt_interval(secs=F.col("id"))).alias("ts"), F.lit(1.0).alias("value"))
+    rows = series.clean_series(samples).withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    assert sum(r["count"] for r in rows) == 4000
+    assert max(r["count"] for r in rows) < 400
