@@ -165,3 +165,16 @@ def test_alert_sink_equals_batch_across_a_restart(spark, scratch):
     got = spark.read.parquet(folder + "-sink").select(*want[0].__fields__).collect()
     assert len(want) == 2 * 241 and {r["state"] for r in want} == {"inactive", "pending", "firing"}
     assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_state_has_no_more_partitions_than_the_cluster_has_cores(spark, scratch):
+    write_files(spark, events()[1], f"{scratch}/in", 1)
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(name, "16")
+    try:
+        confirm.run_confirm(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/state", SCORE_EVENTS).awaitTermination()
+        assert spark.conf.get(name) == "16"
+    finally:
+        spark.conf.set(name, before)
+    with open(f"{scratch}/state/offsets/0") as offsets:
+        assert f'"{name}":"{spark.sparkContext.defaultParallelism}"' in offsets.read()
