@@ -27,7 +27,8 @@ ship_by_value(__name__)
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BETWEEN = "Ā"  # stands between words; no byte has this code point
 NEVER = 1 << 40
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 17
+CHARS_AT_ONCE = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,7 +68,10 @@ class ByteBpe:
             if self.whole[i]:
                 self.automaton.add_word(s.decode("latin-1"), (i, len(s)))
         self.automaton.make_automaton()
+        # Words used lately, and those before them. The ids in both are the same few objects.
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.ids = np.arange(size).astype(object)
 
     def _read_merges(self, model: dict) -> None:
         """Rank and halves of every merged token, and whether it encodes itself."""
@@ -126,7 +130,7 @@ class ByteBpe:
             count = np.diff(np.append(first, len(ids)))
             final = earliest == NEVER
             if final.any():
-                flat = ids.tolist()
+                flat = self.ids[ids].tolist()
                 for w, i, n in zip(owner[first[final]].tolist(), first[final].tolist(), count[final].tolist()):
                     done[w] = tuple(flat[i:i + n])
                 left = np.repeat(~final, count)
@@ -169,7 +173,7 @@ class ByteBpe:
         failing = set(word[inner[~fits]].tolist())
         # Bytes without a token of their own are left out by the automaton: such words are merged as well.
         failing.update(np.flatnonzero(np.bincount(word, self.lengths[ids], len(words)) != np.diff(begins) - 1).tolist())
-        cuts, flat = np.searchsorted(word, np.arange(len(words) + 1)).tolist(), ids.tolist()
+        cuts, flat = np.searchsorted(word, np.arange(len(words) + 1)).tolist(), self.ids[ids].tolist()
         for n, w in enumerate(words):
             self.cache[w] = tuple(flat[cuts[n]:cuts[n + 1]])
         again = sorted(failing)
@@ -177,12 +181,23 @@ class ByteBpe:
 
     def encode_all(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of each text. Added tokens are recognised in the text; null counts as empty."""
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE or end == len(texts):  # the words of few texts are in memory at once
+                found += self._encode(texts[start:end])
+                start, chars = end, 0
+        return found
+
+    def _encode(self, texts: list[str | None]) -> list[list[int]]:
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+            self.older, self.cache = self.cache, {}
         cut = [self._cut(t or "") for t in texts]
-        new = [w for w in set(chain.from_iterable(cut)) if w not in self.cache]
-        if new:
-            self.learn(new)
+        new = set(chain.from_iterable(cut)).difference(self.cache)
+        known = new.intersection(self.older)
+        self.cache.update((w, self.older[w]) for w in known)
+        if len(new) > len(known):
+            self.learn(list(new.difference(known)))
         return [list(chain.from_iterable(map(self.cache.__getitem__, words))) for words in cut]
 
     def _cut(self, text: str) -> list[str]:

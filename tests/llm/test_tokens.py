@@ -10,7 +10,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from podwatch.llm import token_alignment
+from podwatch.llm import byte_bpe, token_alignment
 from podwatch.llm.queries import tokenizer
 from podwatch.llm.token_files import WordEncoder
 
@@ -77,3 +77,16 @@ def test_alignment_equals_plain_loops(spark, monkeypatch, frequent):
     got = token_alignment.align_tokenizers(docs, definition, model, key="row").orderBy("row").collect()
     assert [tuple(r)[1:] for r in got] == want
     assert token_alignment.align_tokenizers(docs.filter("row < 0"), definition, model, key="row").count() == 0
+
+
+def test_byte_bpe_keeps_few_words_and_equals_the_library(monkeypatch):
+    need_tokenizers()
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(byte_bpe, "CACHED_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "CHARS_AT_ONCE", 100)
+    definition, some = tokenizer("byte_bpe_50k.json"), texts(2000, 3)
+    coder, library = byte_bpe.ByteBpe(definition), Tokenizer.from_str(definition)
+    for start in range(0, len(some), 500):
+        part = some[start:start + 500]
+        assert coder.encode_all(part) == [library.encode(t or "", add_special_tokens=False).ids for t in part]
+        assert len(coder.cache) < 300 and len(coder.older) < 300
