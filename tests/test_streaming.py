@@ -9,8 +9,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from podwatch.operators import alerts
-from podwatch.sources.tables import SCORE_EVENTS
-from podwatch.streaming import confirm
+from podwatch.sources.tables import SAMPLES, SCORE_EVENTS
+from podwatch.streaming import confirm, detect
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -178,3 +178,18 @@ def test_state_has_no_more_partitions_than_the_cluster_has_cores(spark, scratch)
         spark.conf.set(name, before)
     with open(f"{scratch}/state/offsets/0") as offsets:
         assert f'"{name}":"{spark.sparkContext.defaultParallelism}"' in offsets.read()
+
+
+def test_arriving_samples_are_read_once(spark, scratch):
+    start = T0
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(i: int) -> tuple:
+        passes.add(1)
+        return "made_up_metric", {"pod": str(i)}, start + timedelta(seconds=i), 1.0
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(range(50), 2).map(counted), SAMPLES)
+    detect.poll_updater(spark, scratch, None, detect.TickGrid(start, 30, 10))(batch, 0)
+    assert passes.value == 50
+    landed = spark.read.parquet(f"{scratch}/progress").select(F.unix_seconds("max_ts"), "last_poll").first()
+    assert tuple(landed) == (int(start.timestamp()) + 49, -1)
