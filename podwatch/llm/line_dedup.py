@@ -99,7 +99,8 @@ def shingle_codes(line: str) -> np.ndarray:
         h = h[:-size] * np.uint64(factor) + h[size:]
         factor = factor * factor % (1 << 64)
         size *= 2
-    return np.unique(h)
+    h.sort()
+    return h[np.append(True, h[1:] != h[:-1])]
 
 
 def similarity(x: np.ndarray, y: np.ndarray) -> float:
