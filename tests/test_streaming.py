@@ -193,3 +193,24 @@ def test_arriving_samples_are_read_once(spark, scratch):
     assert passes.value == 50
     landed = spark.read.parquet(f"{scratch}/progress").select(F.unix_seconds("max_ts"), "last_poll").first()
     assert tuple(landed) == (int(start.timestamp()) + 49, -1)
+
+
+def pod_samples(minutes: int) -> list[tuple]:
+    """Samples of two pods, made up for the test: all six series, every 15 s."""
+    from podwatch.operators.pod_metrics import pod_queries
+    rows = []
+    for pod in ("a", "b"):
+        for q in pod_queries().values():
+            labels = {**q.equal, **dict.fromkeys(q.not_equal, "main"), "cluster": "c", "pod": pod}
+            rows += [(q.metric, labels, T0 + timedelta(seconds=15 * i), float(i * i % 97 + (i * i if q.counter else 0)))
+                     for i in range(4 * minutes)]
+    return rows
+
+
+def test_only_samples_of_the_detector_land_but_all_move_its_time(spark, scratch):
+    rows = pod_samples(2)
+    others = [(rows[0][0], {**rows[0][1], "namespace": "other"}, T0, 1.0), ("made_up_metric", {}, T0 + timedelta(hours=1), 1.0)]
+    detect.poll_updater(spark, scratch, None, detect.TickGrid(T0, 30, 10))(spark.createDataFrame(rows + others, SAMPLES), 0)
+    assert spark.read.parquet(f"{scratch}/landing").count() == len(rows)
+    newest = spark.read.parquet(f"{scratch}/progress").select(F.unix_seconds("max_ts")).first()[0]
+    assert newest == int((T0 + timedelta(hours=1)).timestamp())
