@@ -214,3 +214,16 @@ def test_only_samples_of_the_detector_land_but_all_move_its_time(spark, scratch)
     assert spark.read.parquet(f"{scratch}/landing").count() == len(rows)
     newest = spark.read.parquet(f"{scratch}/progress").select(F.unix_seconds("max_ts")).first()[0]
     assert newest == int((T0 + timedelta(hours=1)).timestamp())
+
+
+def test_polls_built_in_parts_equal_all_at_once(spark):
+    samples = spark.createDataFrame(pod_samples(12), SAMPLES)
+    polls = detect.TickGrid(T0 + timedelta(minutes=5), 30, 13)
+
+    def built(first, last, start=0, end=12):
+        seen = (F.col("ts") > F.lit(T0 + timedelta(seconds=30 * start - 300))) & (F.col("ts") <= F.lit(T0 + timedelta(seconds=30 * end + 300)))
+        return sorted(map(str, detect.poll_features(samples.filter(seen), polls, first=first, last=last).collect()))
+
+    whole = built(0, None)
+    assert len(whole) == 26
+    assert sorted(built(0, 4, 0, 4) + built(5, 12, 5, 12)) == whole
