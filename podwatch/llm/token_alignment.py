@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import chain
 
@@ -55,7 +55,7 @@ def exact_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nd
 
 
 class Aligner:
-    """Tokens, links and groups of texts; every word is encoded once.
+    """Tokens, links and groups of texts; words are encoded once, while they are kept.
 
     Words begin with the space before them. No token of either vocabulary reaches over
     the border between a visible character and a space, so words can be aligned apart.
@@ -86,14 +86,28 @@ class Aligner:
         self.groups: list[str] = []
         self.counts = np.zeros((0, len(COUNTS)), np.int64)
         self.ok = np.zeros(0, bool)
+        self.uses = np.zeros(0, np.int64)
         self.links, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def shrink(self) -> None:
+        """Keep the most used words, with half of the links that a task keeps at most."""
+        words, groups, counts, ok, uses, links, starts = (
+            list(self.place), self.groups, self.counts, self.ok, self.uses, self.links, self.starts)
+        most = np.argsort(-uses, kind="stable")
+        kept = most[:np.searchsorted(np.cumsum(counts[most, 3] + 1), CACHED_LINKS // 2, "right")]
+        self.forget()
+        self.place = {words[i]: n for n, i in enumerate(kept.tolist())}
+        self.groups = [groups[i] for i in kept.tolist()]
+        self.counts, self.ok, self.uses = counts[kept], ok[kept], uses[kept] // 2  # what was common long ago may go later
+        self.links = links[_ranges(starts[kept], self.counts[:, 3])]
+        self.starts = np.append(0, np.cumsum(self.counts[:, 3]))
+
     def _encode(self, words: list[str]) -> tuple:
         """Ids of both tokenizers, the byte at which each token ends, and the tokens of each word."""
         encoded = self.a.encode_batch(words, add_special_tokens=False)
         count_a = np.array([len(e.ids) for e in encoded])
         a = np.fromiter(chain.from_iterable(e.ids for e in encoded), np.int64, count_a.sum())
-        spans = np.array([x for e in encoded for x in e.offsets], np.int64).reshape(-1, 2)
+        spans = _flat_spans(e.offsets for e in encoded)
         # Characters of all words in a row, and the byte at which each begins.
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         width = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF).astype(np.int64)
@@ -104,30 +118,26 @@ class Aligner:
         ends_a = exact_ends(byte_at[spans[:, 0]], byte_at[spans[:, 1]], self.sizes_a[a])
 
         # The model puts a space before its text itself; a lone space is that and nothing else.
-        parsed = self.b.encode([w[1:] for w in words], return_type="proto", num_threads=1)
-        found = [[(p.id, p.begin + (i > 0), p.end + 1) for i, p in enumerate(q.pieces)] or [(self.space, 0, 1)] for q in parsed]
-        count_b = np.array([len(x) for x in found])
-        table = np.array([x for y in found for x in y], np.int64).reshape(-1, 3)
-        table[:, 1:] += np.repeat(byte_at[first], count_b)[:, None]
-        b = table[:, 0]
-        return a, b, ends_a, exact_ends(table[:, 1], table[:, 2], self.sizes_b[b]), count_a, count_b
+        parsed = self.b.encode([w[1:] for w in words], return_type="offset_mapping", return_bytes=True, num_threads=1)
+        found = [q["ids"] or [self.space] for q in parsed]
+        count_b = np.fromiter(map(len, found), np.int64, len(found))
+        b = np.fromiter(chain.from_iterable(found), np.int64, count_b.sum())
+        spans = _flat_spans(q["offsets"] or [(0, 0)] for q in parsed) + 1
+        spans[np.cumsum(count_b) - count_b, 0] -= 1  # the first token begins with that space
+        spans += np.repeat(byte_at[first], count_b)[:, None]
+        return a, b, ends_a, exact_ends(spans[:, 0], spans[:, 1], self.sizes_b[b]), count_a, count_b
 
     def _learn(self, words: list[str]) -> None:
         """Align new words, all at once."""
         a, b, ends_a, ends_b, count_a, count_b = self._encode(words)
         stop_a, stop_b = np.cumsum(count_a), np.cumsum(count_b)
-        ids_a, ids_b = a.tolist(), b.tolist()
-        same = []
-        for w, i, m, j, n in zip(words, stop_a.tolist(), count_a.tolist(), stop_b.tolist(), count_b.tolist()):
-            raw = w.encode("utf-8", "surrogatepass")
-            same.append(b"".join(map(self.bytes_a.__getitem__, ids_a[i - m:i])) == raw
-                        and b"".join(map(self.bytes_b.__getitem__, ids_b[j - n:j])) == raw)
-        ok = np.array(same, bool)
+        raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        ok = _spell(a, count_a, self.bytes_a, raw) & _spell(b, count_b, self.bytes_b, raw)
         if not ok.all():  # a document with such a word has no tokens, so only the others are aligned
-            good = [w for w, x in zip(words, same) if x]
+            good = [w for w, x in zip(words, ok.tolist()) if x]
             if good:
                 self._learn(good)
-            bad = [w for w, x in zip(words, same) if not x]
+            bad = [w for w, x in zip(words, ok.tolist()) if not x]
             self._store(bad, [""] * len(bad), np.zeros((len(bad), len(COUNTS)), np.int64), np.zeros(0, np.int64), False)
             return
 
@@ -158,18 +168,20 @@ class Aligner:
         self.groups += texts
         self.counts = np.concatenate([self.counts, counts])
         self.ok = np.append(self.ok, np.full(len(words), ok))
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
         self.links = np.concatenate([self.links, links])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts[:, 3])])
 
     def align_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """Counts of each text (rows of ``COUNTS``), the links of all texts in a row, and the groups of each text."""
         if len(self.links) > CACHED_LINKS:
-            self.forget()
+            self.shrink()
         cut = [_words(t) for t in texts]
         new = list(set(chain.from_iterable(cut)).difference(self.place))
         for start in range(0, len(new), 1 << 14):
             self._learn(new[start:start + (1 << 14)])
         at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
+        self.uses += np.bincount(at, minlength=len(self.uses))
         owner = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
         broken = np.zeros(len(texts), bool)
         broken[owner[~self.ok[at]]] = True
@@ -179,10 +191,31 @@ class Aligner:
         for i in range(len(COUNTS)):
             counts[:, i] = np.bincount(owner, self.counts[at, i], len(texts)).astype(np.int64)
         sizes = self.counts[at, 3]
-        links = self.links[np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        links = self.links[_ranges(self.starts[at], sizes)]
         return counts, links, [";".join([self.groups[self.place[w]] for w in c]) for c in cut]
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _flat_spans(spans: Iterable[list[tuple[int, int]]]) -> np.ndarray:
+    """The spans of all words as rows of one array."""
+    return np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2)
+
+
+def _spell(ids: np.ndarray, counts: np.ndarray, spelling: list[bytes], words: list[bytes]) -> np.ndarray:
+    """Which words their tokens (``counts`` for each) give back byte for byte."""
+    parts = [spelling[i] for i in ids.tolist()]
+    ends = np.append(0, np.cumsum(counts))
+    sizes = np.diff(np.append(0, np.cumsum([len(p) for p in parts]))[ends])
+    if np.array_equal(sizes, [len(w) for w in words]) and b"".join(parts) == b"".join(words):
+        return np.ones(len(words), bool)
+    cuts = ends.tolist()
+    return np.array([b"".join(parts[i:j]) == w for i, j, w in zip(cuts, cuts[1:], words)], bool)
+
+
 def _words(text: str | None) -> list[str]:
     """A text with a space before it, cut before each space that follows a visible character."""
     if not text:

@@ -79,6 +79,23 @@ def test_alignment_equals_plain_loops(spark, monkeypatch, frequent):
     assert token_alignment.align_tokenizers(docs.filter("row < 0"), definition, model, key="row").count() == 0
 
 
+def test_aligner_encodes_common_words_once(monkeypatch):
+    need_tokenizers()
+    monkeypatch.setattr(token_alignment, "CACHED_LINKS", 60)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        parts = tokenizer("byte_bpe_50k.json"), file.read()
+    aligner, learnt = token_alignment.Aligner(*parts), Counter()
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (learnt.update(words), learn(words)))
+    for i in range(40):
+        some = [f"common word word{i} rare{i * 7919}", "word common common"]
+        got, want = aligner.align_all(some), token_alignment.Aligner(*parts).align_all(some) if i % 13 == 12 else None
+        if want:
+            assert (got[0] == want[0]).all() and (got[1] == want[1]).all() and got[2] == want[2]
+        assert len(aligner.links) < 100
+    assert learnt[" common"] == learnt[" word"] == 1
+
+
 def test_byte_bpe_keeps_few_words_and_equals_the_library(monkeypatch):
     need_tokenizers()
     from tokenizers import Tokenizer
